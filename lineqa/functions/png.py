@@ -136,10 +136,10 @@ def resize_bilinear(rgb: np.ndarray, size: int) -> np.ndarray:
 
     y0, y1, fy = axis(h)
     x0, x1, fx = axis(w)
-    img = rgb.astype(np.float64)
-    top = img[y0][:, x0] * (1 - fx)[None, :, None] + img[y0][:, x1] * fx[None, :, None]
-    bot = img[y1][:, x0] * (1 - fx)[None, :, None] + img[y1][:, x1] * fx[None, :, None]
-    return top * (1 - fy)[:, None, None] + bot * fy[:, None, None]
+    img = rgb.astype(np.float32)
+    fx32, fy32 = fx.astype(np.float32)[None, :, None], fy.astype(np.float32)[:, None, None]
+    across = img[:, x0] * (1 - fx32) + img[:, x1] * fx32
+    return across[y0] * (1 - fy32) + across[y1] * fy32
 
 
 def encode_png(pixels: np.ndarray) -> bytes:

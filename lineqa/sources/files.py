@@ -49,15 +49,15 @@ def file_name(path: Column) -> Column:
 
 
 def upload_image_parts(df: DataFrame, root: str = DEFAULT_ROOT, path_col: str = "path") -> DataFrame:
-    """Add company, upload_id, folder and file of paths shaped
-    <root>uploads/<company>/<upload>/<folder>/<file>. Other paths get NULLs."""
+    """Add company, upload_id, folder and file (last segment) of paths shaped
+    <root>uploads/<company>/<upload>/<folder>/.../<file>. Other paths get NULLs."""
     key = key_of(F.col(path_col), root)
     parts = F.split(key, "/")
-    shaped = F.col(path_col).startswith(root + "uploads/") & (F.size(parts) == 5)
+    shaped = F.col(path_col).startswith(root + "uploads/") & (F.size(parts) >= 5)
     return (df.withColumn("company", F.when(shaped, parts[1]))
               .withColumn("upload_id", F.when(shaped, parts[2]))
               .withColumn("folder", F.when(shaped, parts[3]))
-              .withColumn("file", F.when(shaped, parts[4])))
+              .withColumn("file", F.when(shaped, F.element_at(parts, -1))))
 
 
 def labelled_images(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
