@@ -17,10 +17,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "lineqa-tests", shuffle_partitions=8,
                             spark__driver__memory="8g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="lineqa-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lineqa-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
