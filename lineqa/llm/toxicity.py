@@ -81,6 +81,22 @@ def segments(scores: np.ndarray, cost: float = COST) -> list[tuple[int, int, flo
     return [(a, b, float(high - low)) for a, b, low, high in found]
 
 
+def _by_text(words: WordBatch) -> Iterator[np.ndarray]:
+    """The different features of each text."""
+    whole, stem = _features(words)
+    for i in range(len(words)):
+        own = slice(words.first[i], words.first[i + 1])
+        yield np.unique(np.concatenate([whole[own], stem[own]]))
+
+
+def _toxic_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, words in word_batches(batch["text"]):
+            own = list(_by_text(words))
+            half = np.repeat(np.asarray(batch["half"])[start:start + len(words)], [len(x) for x in own])
+            yield pa.RecordBatch.from_pydict({"half": pa.array(half, pa.int32()), "code": np.concatenate(own)})
+
+
 def _training_rows(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """(text, toxic, half) of about ``most`` labelled documents at most, chosen by a hash of the id."""
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -97,19 +113,25 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> T
     The curve is fitted on scores of each half under the words of the other.
     """
     rows = stored(_training_rows(docs, labels, most), "labelled")
-    names = ["clean_0", "toxic_0", "clean_1", "toxic_1"]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kind = 2 * np.asarray(batch["half"]) + (np.asarray(batch["toxic"]) > 0)
+    toxic = rows.where("toxic > 0").mapInArrow(_toxic_features, "half int, code long")
+    found = (toxic.groupBy("code").agg(F.count("*").alias("n"), F.sum("half").alias("toxic_1")).where("n > 1")
+             .select("code", (F.col("n") - F.col("toxic_1")).alias("toxic_0"), "toxic_1").orderBy("code").toPandas())
+    codes = rows.sparkSession.sparkContext.broadcast(found["code"].to_numpy(np.int64))
+
+    def count_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codes.value
+        totals = np.zeros((2, len(known)), np.int64)
+        for batch in batches if len(known) else ():
             for start, words in word_batches(batch["text"]):
-                own = [np.unique(np.concatenate([x[words.first[i]:words.first[i + 1]] for x in _features(words)])) for i in range(len(words))]
-                of = np.repeat(kind[start:start + len(words)], [len(x) for x in own])
-                codes, at = np.unique(np.concatenate(own), return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), *(pa.array(np.bincount(at[of == k], minlength=len(codes))) for k in range(4))], ["code", *names])
-
-    found = (rows.mapInArrow(count, "code long, " + ", ".join(f"{x} long" for x in names)).groupBy("code")
-             .agg(*(F.sum(x).alias(x) for x in names)).where("toxic_0 + toxic_1 > 1").orderBy("code").toPandas())
+                for half, own in zip(batch["half"][start:start + len(words)].to_pylist(), _by_text(words), strict=True):
+                    at = np.searchsorted(known, own).clip(max=len(known) - 1)
+                    totals[half, at[known[at] == own]] += 1
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_pydict({"place": used, "clean_0": totals[0][used], "clean_1": totals[1][used]})
+
+    clean = (rows.where("toxic <= 0").mapInArrow(count_clean, "place long, clean_0 long, clean_1 long").groupBy("place")
+             .agg(F.sum("clean_0").alias("clean_0"), F.sum("clean_1").alias("clean_1")).toPandas().set_index("place"))
+    found = found.join(clean).fillna(0)
     sizes = {(x.half, x.toxic > 0): x.n for x in rows.groupBy("half", (F.col("toxic") > 0).cast("int").alias("toxic")).agg(F.count("*").alias("n")).collect()}
 
     def model(*halves: int) -> ToxicityModel:
