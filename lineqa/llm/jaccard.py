@@ -10,11 +10,10 @@ links make, without forming all pairs of a group:
    partner may miss. Sets with too few shared ones have no partner and leave.
 3. The others lengthen their prefix to the whole set and are held to the same
    rule. What remains is mostly real copies.
-4. Each remaining set is compared with the one it shares most first-seen
-   shingles with; this joins large groups by one comparison per set.
-5. Only sets of different groups are then paired. Rare shingles come first in
-   the prefixes now. A set whose prefix would meet many candidates takes a
-   longer one and asks for correspondingly more shared shingles.
+4. Each remaining set is compared with the first sets of its shingles in a few
+   orders; this joins large groups by few comparisons per set.
+5. Only sets of different groups are then paired, by the rarest shingles of
+   each and the places where these stand.
 """
 
 from __future__ import annotations
@@ -28,8 +27,9 @@ from pyspark.sql import DataFrame, functions as F
 from lineqa.llm.tables import components, stored
 from lineqa.llm.words import mix, word_batches
 
-#: The longest prefix surplus that the last pairing step considers.
-MOST_MATCHES = 16
+
+#: Each number, combined bit by bit with the set ids, gives an order in which a shingle has a first set.
+LEADER_ORDERS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 
 def _set_id(tokens: np.ndarray) -> np.uint64:
@@ -113,12 +113,12 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that may still have a partner, with their prefix in order of document frequency.
 
     Columns: set_id, size, shared (sorted shingles that other sets have, too),
-    prefix (the rarest of them), matches (shared prefix shingles to ask for)
-    and leader (the first set that has most of the shingles).
+    prefix (the rarest of them, one more than a partner may miss) and leaders
+    (the first sets of its shingles, in a few orders).
     """
     rows = sets.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    common = (rows.groupBy("token").agg(F.count("*").alias("df"), F.min("set_id").alias("leader"))
-              .where("df > 1"))
+    first = [F.min(F.col("set_id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in LEADER_ORDERS]
+    common = rows.groupBy("token").agg(F.count("*").alias("df"), F.array(*first).alias("leader")).where("df > 1")
     lists = (rows.join(common, "token").groupBy("set_id", "size")
              .agg(F.collect_list(F.struct("df", "token", "leader")).alias("common"))
              .where(F.size("common") >= kept(F.col("size"), percent)))
@@ -126,26 +126,23 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = batch["common"].flatten()
-            df, token, leader = (np.asarray(flat.field(k)) for k in ("df", "token", "leader"))
+            df, token = (np.asarray(flat.field(k)) for k in ("df", "token"))
+            leader = np.asarray(flat.field("leader").flatten()).reshape(-1, len(LEADER_ORDERS))
             ends = np.concatenate([[0], np.cumsum(np.asarray(batch["common"].value_lengths()))])
             out = []
             for i, (own, size) in enumerate(zip(batch["set_id"].to_pylist(), batch["size"].to_pylist(), strict=True)):
                 at = slice(ends[i], ends[i + 1])
                 by_df = np.lexsort((token[at], df[at]))
-                seen = np.cumsum(df[at][by_df] - 1)
-                least = size - kept(size, percent) - (size - len(by_df))
-                longest = min(MOST_MATCHES, kept(kept(size, percent), percent), len(by_df) - least)
-                cost = [(seen[least + k - 1] / k + least + k, k) for k in range(1, longest + 1)]
-                matches = min(cost)[1]
-                names, counts = np.unique(leader[at][leader[at] != own], return_counts=True)
-                out.append((own, size, np.sort(token[at]), token[at][by_df][:least + matches], matches,
-                            int(names[counts.argmax()]) if len(names) else None))
+                missed = size - kept(size, percent) - (size - len(by_df))
+                leaders = np.unique(leader[at])
+                out.append((own, size, np.sort(token[at]), token[at][by_df][:missed + 1],
+                            leaders[leaders != own]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(x), t) for x, t in zip(zip(*out, strict=True) if out else [[]] * 6, kinds, strict=True)],
-                ["set_id", "size", "shared", "prefix", "matches", "leader"])
+                [pa.array(list(x), t) for x, t in zip(zip(*out, strict=True) if out else [[]] * 5, kinds, strict=True)],
+                ["set_id", "size", "shared", "prefix", "leaders"])
 
-    kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.int64()]
-    return lists.mapInArrow(order, "set_id long, size int, shared array<long>, prefix array<long>, matches int, leader long")
+    kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    return lists.mapInArrow(order, "set_id long, size int, shared array<long>, prefix array<long>, leaders array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,24 +161,25 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share enough prefix shingles."""
+    """Pairs of sets in different groups that share a prefix shingle early enough.
+
+    Behind the first common shingle two sets share no more than the shorter
+    rest, so places that leave too little can't be the first of a linked pair.
+    """
     rows = stored(
         sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("set_id", F.coalesce("component", "set_id").alias("component"), "size", "matches",
+        .select("set_id", F.coalesce("component", "set_id").alias("component"), "size",
                 F.size("shared").alias("n_shared"), F.posexplode("prefix").alias("place", "token")), "prefix")
     mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = rows.join(mixed.select("token"), "token")
     a = rows.select("token", *(F.col(c).alias(f"{c}_a") for c in rows.columns if c != "token"))
     b = rows.select("token", *(F.col(c).alias(f"{c}_b") for c in rows.columns if c != "token"))
-    most = (F.least("place_a", "place_b") + 1
-            + F.least(F.col("n_shared_a") - F.col("place_a"), F.col("n_shared_b") - F.col("place_b")) - 1)
+    after = F.least(F.col("n_shared_a") - F.col("place_a"), F.col("n_shared_b") - F.col("place_b")) - 1
+    reaches = lambda shared: (100 + percent) * shared >= percent * (F.col("size_a") + F.col("size_b"))
     return (a.join(b, (a["token"] == b["token"]) & (F.col("set_id_a") < F.col("set_id_b"))
-                   & (F.col("component_a") != F.col("component_b"))
-                   & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))
+                   & (F.col("component_a") != F.col("component_b")) & reaches(after + 1)
                    & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-            .groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
-            .agg(F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
-            .where("n >= matches").select("a", "b"))
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -206,7 +204,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
            .where(size - kept(size, percent) + surplus(size) - F.coalesce("alone", F.lit(0))
                   >= surplus(kept(size, percent))))
     sets = stored(_ranked(stored(_full_sets(docs, may, shingle_words), "sets"), percent), "ranked")
-    first = stored(_linked(sets.where("leader is not null").select(F.col("set_id").alias("a"), F.col("leader").alias("b")),
+    first = stored(_linked(sets.select(F.col("set_id").alias("a"), F.explode("leaders").alias("b")),
                            sets, percent), "first")
     rest = _linked(_open_pairs(sets, components(first), percent), sets, percent)
     groups = components(first.unionByName(rest))
