@@ -58,6 +58,10 @@ def image_info(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_info(b) for b in content], columns=[f.name for f in INFO_TYPE.fields])
 
 
+# Spark may repeat a deterministic function in a filter and in the result; this one decodes an image.
+image_info = image_info.asNondeterministic()
+
+
 def with_info(files: DataFrame) -> DataFrame:
     return files.withColumn("_info", image_info(F.col("content")))
 

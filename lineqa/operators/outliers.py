@@ -70,7 +70,8 @@ def fit_forest(usable: DataFrame, columns: list[str], key: str, trees: int = 100
                                 f"{seed}-tree"), F.lit(trees)))
     dealt = dealt.dropDuplicates(["tree", key])
     from pyspark.sql.window import Window
-    w = Window.partitionBy("tree").orderBy(hash_key(key, f"{seed}-rank"), F.col(key))
+    w = Window.partitionBy("tree").orderBy(
+        hash_key(F.concat(F.col(key).cast("string"), F.lit(":"), F.col("tree").cast("string")), f"{seed}-rank"), F.col(key))
     dealt = dealt.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= take)
     max_depth = int(math.ceil(math.log2(max(take, 2))))
 

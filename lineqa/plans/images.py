@@ -66,11 +66,8 @@ def image_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decodable labelled images with a class index in sorted label order."""
-    from pyspark.ml.feature import StringIndexer
-    df = _decodable_labelled(spark, data_dir).select("path", "label")
-    indexer = StringIndexer(inputCol="label", outputCol="_idx", stringOrderType="alphabetAsc").fit(df)
-    return indexer.transform(df).select("path", "label", F.col("_idx").cast("int").alias("label_index"))
+    """Decodable labelled images with their class index: 0 for defect, 1 for ok, whichever classes are there."""
+    return _decodable_labelled(spark, data_dir).select("path", "label", (F.col("label") == "ok").cast("int").alias("label_index"))
 
 
 def image_score(spark: SparkSession, data_dir: str) -> DataFrame:
