@@ -30,6 +30,8 @@ from lineqa.llm.words import mix, word_batches
 
 #: Each number, combined bit by bit with the set ids, gives an order in which a shingle has a first set.
 LEADER_ORDERS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
+#: A set is compared early with those first sets that lead at least one in so many of its shingles.
+LEADER_SHARE = 16
 
 
 def _set_id(tokens: np.ndarray) -> np.uint64:
@@ -134,9 +136,9 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
                 at = slice(ends[i], ends[i + 1])
                 by_df = np.lexsort((token[at], df[at]))
                 missed = size - kept(size, percent) - (size - len(by_df))
-                leaders = np.unique(leader[at])
+                leaders, led = np.unique(leader[at], return_counts=True)
                 out.append((own, size, np.sort(token[at]), token[at][by_df][:missed + 1],
-                            leaders[leaders != own]))
+                            leaders[(leaders != own) & (LEADER_SHARE * led >= leader[at].size)]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(x), t) for x, t in zip(zip(*out, strict=True) if out else [[]] * 5, kinds, strict=True)],
                 ["set_id", "size", "shared", "prefix", "leaders"])
@@ -146,7 +148,13 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets truly reach the similarity."""
+    """The pairs (a, b) whose sets truly reach the similarity.
+
+    Sizes too far apart rule a pair out before any set travels.
+    """
+    sizes = lambda k: sets.select(F.col("set_id").alias(k), F.col("size").alias(f"n_{k}"))
+    pairs = (pairs.join(sizes("a"), "a").join(sizes("b"), "b")
+             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"))
     side = lambda k: sets.select(F.col("set_id").alias(k), F.col("size").alias(f"size_{k}"), F.col("shared").alias(f"of_{k}"))
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
