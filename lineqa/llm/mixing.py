@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from lineqa.llm.tables import stored
@@ -154,19 +155,20 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix itself: rows like those of ``docs``, a document once per copy, cut where a block begins or ends inside it."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"), "source", word_count("text").alias("size"))
     copies = mix(rows).select("row", "size", F.explode("spans").alias("span"))
-    parts = copies.select("row.*", F.col("size").alias("_size"), F.col("span.from").alias("_from"), F.col("span.to").alias("_to"))
+    ranges = copies.select("row.*", F.col("size").alias("_size"), F.col("span.from").alias("_from"), F.col("span.to").alias("_to"))
 
     names, at = docs.columns, docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at).to_pylist()
-            for i, (size, a, b) in enumerate(zip(*(x.to_pylist() for x in batch.columns[-3:]), strict=True)):
-                if (a, b) != (0, size):
-                    words = [x.span() for x in re.finditer(WORDS, texts[i])][a:b]
-                    texts[i] = texts[i][words[0][0]:words[-1][1]]
+            texts, size, a, b = batch.column(at), *(np.asarray(x) for x in batch.columns[-3:])
+            partly, parts = (a > 0) | (b < size), []
+            for i in np.flatnonzero(partly).tolist():
+                text = texts[i].as_py()
+                words = [x.span() for x in re.finditer(WORDS, text)][a[i]:b[i]]
+                parts.append(text[words[0][0]:words[-1][1]])
             columns = batch.columns[:-3]
-            columns[at] = pa.array(texts, batch.schema.field(at).type)
+            columns[at] = pc.replace_with_mask(texts, pa.array(partly), pa.array(parts, texts.type))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return parts.mapInArrow(cut, docs.schema)
+    return ranges.mapInArrow(cut, docs.schema)

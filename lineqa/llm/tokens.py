@@ -5,6 +5,7 @@ from __future__ import annotations
 import array
 import os
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from lineqa.llm.process import once
 
 #: So many different words a process remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 _LETTERS = re.compile("[a-zà-öø-ÿ]+")
 _ENDED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&()*+,\-./:;=>?@\[\]^_|~]+)")
@@ -76,6 +77,6 @@ def word_ids(path: str) -> WordIds:
     return once(("word ids", path), lambda: WordIds(path))
 
 
-def utf8(texts: pa.Array) -> list[bytes]:
-    """The texts as bytes; null counts as empty."""
-    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+def utf8(texts: pa.Array) -> Iterator[bytes]:
+    """The texts as bytes, one at a time; null counts as empty."""
+    return (text.as_py() or b"" for text in texts.cast(pa.binary() if texts.type == pa.string() else pa.large_binary()))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from lineqa.llm.process import once
 
 #: Texts hashed together hold about so many bytes; a longer text is hashed alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _random = np.random.default_rng(20240517)
 _BYTE_KEYS = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
