@@ -98,47 +98,46 @@ def prediction_log(files: DataFrame) -> DataFrame:
                          "prediction", "probability")
 
 
-def errors(files: DataFrame) -> DataFrame:
-    """Files that do not decode, with the reason; the dead-letter rows."""
-    df = with_info(files).where(~F.col("_info.readable"))
+def errors(unreadable: DataFrame) -> DataFrame:
+    """Error-table rows of files that do not decode, with the reason."""
     reason = F.when(F.col("length") == 0, "empty").otherwise("undecodable")
-    return df.select(F.col("path").alias("image_path"), reason.alias("error"), "length", "modification_time")
+    return unreadable.select(F.col("path").alias("image_path"), reason.alias("error"), "length", "modification_time")
 
 
 # ---- pixel arrays ---------------------------------------------------------
 
+# Images per Arrow batch of pixel arrays; 32 images of 300 x 300 take 35 MB.
+PIXEL_BATCH = 32
+
+
 def _preprocess_batches(size: int):
     def run(batches):
         import pyarrow as pa
-        for batch in batches:
-            paths, hs, ws, flat, offsets = [], [], [], [], [0]
-            for path, data in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                pixels = png.decode_png(data)
-                if pixels is None:
-                    continue
-                rgb = png.to_rgb(pixels)
-                out = (png.resize_bilinear(rgb, size) / 255.0).astype(np.float32).ravel()
-                paths.append(path)
-                hs.append(pixels.shape[0])
-                ws.append(pixels.shape[1])
-                flat.append(out)
-                offsets.append(offsets[-1] + out.size)
-            values = pa.array(np.concatenate(flat) if flat else np.zeros(0, np.float32), type=pa.float32())
-            arrays = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(hs, pa.int32()),
-                                              pa.array(ws, pa.int32()), arrays],
-                                             names=["path", "height", "width", "pixels"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, PIXEL_BATCH):
+                batch = whole.slice(start, PIXEL_BATCH)
+                hs, ws, arrays = [], [], []
+                for data in batch.column("content").to_pylist():
+                    pixels = png.decode_png(data)
+                    known = pixels is not None
+                    hs.append(pixels.shape[0] if known else None)
+                    ws.append(pixels.shape[1] if known else None)
+                    arrays.append((png.resize_bilinear(png.to_rgb(pixels), size) / 255.0).astype(np.float32).ravel()
+                                  if known else None)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("path"), batch.column("length"), batch.column("modification_time"),
+                     pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(arrays, pa.list_(pa.float32()))],
+                    names=["path", "length", "modification_time", "height", "width", "pixels"])
     return run
 
 
 def preprocess(files: DataFrame, size: int = 300) -> DataFrame:
-    """Decodable images as RGB, resized to size x size (bilinear), scaled to [0, 1].
-
-    Runs in ``mapInArrow``: the pixel arrays are built as Arrow list arrays
-    straight from numpy buffers, never as Python lists.
-    """
-    schema = "path string, height int, width int, pixels array<float>"
-    return files.select("path", "content").mapInArrow(_preprocess_batches(size), schema)
+    """Images as RGB, resized to size x size (bilinear), scaled to [0, 1]; files
+    that do not decode have NULL pixels."""
+    schema = ("path string, length bigint, modification_time timestamp_ntz, height int, width int, "
+              "pixels array<float>")
+    files = files.select("path", "length", F.col("modification_time").cast("timestamp_ntz"), "content")
+    return files.mapInArrow(_preprocess_batches(size), schema)
 
 
 # ---- explanations ---------------------------------------------------------
@@ -178,7 +177,8 @@ def overlay(pixels: np.ndarray, cam: np.ndarray, alpha: float = 0.6) -> np.ndarr
 
 
 HEAT_TYPE = StructType([StructField("height", IntegerType()), StructField("width", IntegerType()),
-                        StructField("heatmap", ArrayType(FloatType())), StructField("overlay", BinaryType())])
+                        StructField("heatmap", ArrayType(FloatType())), StructField("overlay", BinaryType()),
+                        StructField("dark", DoubleType())])
 
 
 @F.pandas_udf(HEAT_TYPE)
@@ -187,13 +187,17 @@ def heatmap_udf(content: pd.Series) -> pd.DataFrame:
     for data in content:
         pixels = png.decode_png(bytes(data) if data is not None else None)
         if pixels is None:
-            rows.append({"height": None, "width": None, "heatmap": None, "overlay": None})
+            rows.append({"height": None, "width": None, "heatmap": None, "overlay": None, "dark": None})
             continue
         cam = darkness_cam(pixels)
         rows.append({"height": pixels.shape[0], "width": pixels.shape[1],
                      "heatmap": cam.astype(np.float32).ravel().tolist(),
-                     "overlay": png.encode_png(overlay(pixels, cam))})
-    return pd.DataFrame(rows, columns=["height", "width", "heatmap", "overlay"])
+                     "overlay": png.encode_png(overlay(pixels, cam)),
+                     "dark": float((png.luminance_mean(pixels) < DARK_LEVEL).mean())})
+    return pd.DataFrame(rows, columns=[f.name for f in HEAT_TYPE.fields])
+
+
+heatmap_udf = heatmap_udf.asNondeterministic()
 
 
 def heatmaps(files: DataFrame) -> DataFrame:
@@ -203,19 +207,21 @@ def heatmaps(files: DataFrame) -> DataFrame:
                      F.col("_h.heatmap").alias("heatmap"), F.col("_h.overlay").alias("overlay"))
 
 
-def route(scored_files: DataFrame, with_overlay: DataFrame) -> DataFrame:
-    """Originals and overlays filed under routed/<prediction>/<kind>/<file name>."""
-    joined = scored_files.select("path", "prediction", "content").join(with_overlay.select("path", "overlay"), "path")
+def route(files: DataFrame) -> DataFrame:
+    """Originals and overlays of decodable files, filed under
+    routed/<prediction>/<kind>/<file name>. Score and overlay come from one decode."""
+    seen = files.select("path", "content", heatmap_udf(F.col("content")).alias("_h")).where(F.col("_h.dark").isNotNull())
+    prediction = F.when(stand_in_p_ok(F.col("_h.dark")) >= 0.5, "ok").otherwise("defect")
     kinds = F.array(F.struct(F.lit("original").alias("kind"), F.col("content").alias("content")),
-                    F.struct(F.lit("gradcam").alias("kind"), F.col("overlay").alias("content")))
-    long = joined.select("path", "prediction", F.inline(kinds))
+                    F.struct(F.lit("gradcam").alias("kind"), F.col("_h.overlay").alias("content")))
+    long = seen.select("path", prediction.alias("prediction"), F.inline(kinds))
     target = F.concat_ws("/", F.lit("routed"), F.col("prediction"), F.col("kind"), file_name(F.col("path")))
     return long.select("path", "prediction", "kind", target.alias("target_path"), "content")
 
 
 def grey_grid(files: DataFrame, size: int = 16) -> DataFrame:
     """Decodable images as size x size grey arrays in [0, 1] (for attributions)."""
-    pre = preprocess(files, size)
+    pre = preprocess(files, size).where(F.col("pixels").isNotNull())
     grey = F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)),
                        lambda i: (F.element_at("pixels", i * 3 + 1) + F.element_at("pixels", i * 3 + 2)
                                   + F.element_at("pixels", i * 3 + 3)) / 3.0)

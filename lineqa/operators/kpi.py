@@ -7,6 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lineqa.functions.expr import finite_or_null, minutes_between
 from lineqa.operators.readings import distinct_readings
@@ -95,3 +96,34 @@ def dashboard(readings: DataFrame, repairs: DataFrame, as_of=DEFAULT_AS_OF, valu
         (F.col("alarm_count") * F.lit(ALARM_COST)).alias("q_cost"), "prod_count",
         F.when(hours > 0, F.col("prod_count") / hours).alias("prod_per_hour"),
         F.lit(1.0).alias("automation_rate"))
+
+
+def availability(repairs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly share of time each machine was not waiting for or under repair.
+
+    Repairs are cut at midnight and overlaps are merged within one machine and
+    day, so a machine with most of the repairs still spreads over many tasks.
+    Open repairs last until ``as_of``; repairs that end before they start or
+    start at or after ``as_of`` do not count.
+    """
+    t = F.lit(as_of).cast("timestamp_ntz")
+    start, resolved = F.col("failure_timestamp"), F.col("resolved_timestamp")
+    used = repairs.where((start < t) & (resolved.isNull() | (resolved >= start)))
+    used = used.select("sensor_id", start.alias("_from"), F.least(F.coalesce(resolved, t), t).alias("_to"))
+    days = F.sequence(F.to_date("_from"), F.to_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")))
+    pieces = used.where("_from < _to").select("sensor_id", "_from", "_to", F.explode(days).alias("_day"))
+    midnight = F.col("_day").cast("timestamp_ntz")
+    pieces = pieces.select("sensor_id", "_day", F.greatest("_from", midnight).alias("_from"),
+                           F.least(F.col("_to"), midnight + F.expr("INTERVAL 1 DAY")).alias("_to"))
+    pieces = pieces.groupBy("sensor_id", "_day", "_from").agg(F.max("_to").alias("_to"))
+    earlier = Window.partitionBy("sensor_id", "_day").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    covered = pieces.withColumn("_from", F.greatest("_from", F.max("_to").over(earlier))).where("_from < _to")
+    down = covered.groupBy("sensor_id", F.trunc("_day", "month").alias("month")).agg(
+        F.sum(minutes_between("_from", "_to")).alias("downtime_minutes"))
+    failures = used.groupBy("sensor_id", F.trunc(F.to_date("_from"), "month").alias("month")).agg(
+        F.count_distinct("_from").alias("n_failures"))
+    month_end = F.least(F.add_months("month", 1).cast("timestamp_ntz"), t)
+    length = minutes_between(F.col("month").cast("timestamp_ntz"), month_end)
+    return down.join(failures, ["sensor_id", "month"], "left").select(
+        "sensor_id", "month", "downtime_minutes", F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures"),
+        F.greatest(F.lit(0.0), 1 - F.col("downtime_minutes") / length).alias("availability"))

@@ -155,13 +155,13 @@ def target_rows(readings: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def production_log(readings: DataFrame, anomaly_col: str = "machine_failure") -> DataFrame:
-    """One product record per distinct reading, for plant KPIs."""
+    """One product record per distinct reading, for plant KPIs, with its upload."""
     df = distinct_readings(readings)
     ts = F.coalesce(parse_reading_time("reading_time"), F.col("received_at").cast("timestamp_ntz"))
     return df.select(F.concat(F.col("upload_id"), F.lit("_P"), F.col("udi").cast("string")).alias("product_id"),
                      ts.alias("ts"), "sensor_id",
                      F.col(anomaly_col).cast("boolean").alias("anomaly_detected"),
-                     F.lit(True).alias("is_automated"))
+                     F.lit(True).alias("is_automated"), "upload_id")
 
 
 def extra_feature_average(readings: DataFrame, field: str = "vibration_mm_s") -> DataFrame:

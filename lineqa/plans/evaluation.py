@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lineqa.functions.columns import SENSOR_COLUMNS
 from lineqa.functions.expr import finite_or_null, is_finite, upper_trim_or
 from lineqa.operators import metrics as mt
 from lineqa.operators import readings as rd
+from lineqa.operators.sequence import totals_before
+from lineqa.operators.store import save_once
 from lineqa.plans.sqlparts import finite
 from lineqa.sources.tables import read_table
 
@@ -104,3 +107,59 @@ SELECT model_id, company_id, process_type, version, created_at,
   row_number() OVER (PARTITION BY company_id, process_type ORDER BY created_at DESC, model_id DESC) = 1 AS is_active
 FROM model_runs
 """
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active sensor model and sensor column, the largest gap between the
+    cumulative shares of its training values and of the company's newer values
+    (the two-sample Kolmogorov-Smirnov distance).
+
+    Readings are reduced to counts per model, column and value before anything is ordered.
+    """
+    latest = Window.partitionBy("company_id").orderBy(F.col("created_at").desc(), F.col("model_id").desc())
+    models = (read_table(spark, data_dir, "model_runs")
+              .where((F.col("process_type") == "sensor_csv") & F.col("company_id").isNotNull())
+              .withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
+              .select("model_id", "company_id", "trained_on_upload_id", F.col("created_at").alias("_made")))
+    uploads = read_table(spark, data_dir, "uploads").select("upload_id", "company_id", "created_at")
+    train = models.where("trained_on_upload_id is not null").select(
+        "model_id", F.col("trained_on_upload_id").alias("upload_id"), F.lit(True).alias("_train"))
+    new = (uploads.join(models, "company_id")
+           .where((F.col("created_at") > F.col("_made")) & ~F.col("upload_id").eqNullSafe(F.col("trained_on_upload_id")))
+           .select("model_id", "upload_id", F.lit(False).alias("_train")))
+    readings = rd.distinct_readings(read_table(spark, data_dir, "sensor_readings"))
+    stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in SENSOR_COLUMNS)
+    values = (readings.join(train.unionByName(new), "upload_id")
+              .selectExpr("model_id", "_train", f"stack({len(SENSOR_COLUMNS)}, {stack}) as (column_name, x)")
+              .where(is_finite(F.col("x"))))
+    counts = save_once(values.groupBy("model_id", "column_name", "x").agg(
+        F.count_if("_train").alias("_t"), F.count_if(~F.col("_train")).alias("_w")), "value-counts")
+    by = ["model_id", "column_name"]
+    sizes = counts.groupBy(*by).agg(F.sum("_t").alias("n_train"), F.sum("_w").alias("n_new"))
+    curve = totals_before(counts, by, ["x"], ["_t", "_w"]).join(sizes, by).where("n_train > 0 and n_new > 0")
+    gap = F.abs((F.col("_t_before") + F.col("_t")) / F.col("n_train") - (F.col("_w_before") + F.col("_w")) / F.col("n_new"))
+    drift = curve.groupBy(*by).agg(F.max(gap).alias("drift"))
+    columns = F.explode(F.array(*[F.lit(c) for c in SENSOR_COLUMNS])).alias("column_name")
+    return (models.select("model_id", "company_id", columns).join(sizes, by, "left").join(drift, by, "left")
+            .fillna(0, ["n_train", "n_new"]).select("model_id", "company_id", "column_name", "n_train", "n_new", "drift"))
+
+
+_VALUES = " UNION ALL ".join(
+    f"SELECT model_id, train, '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM j WHERE {finite(c)}" for c in SENSOR_COLUMNS)
+MODEL_INPUT_DRIFT_SQL = f"""
+WITH m AS (SELECT * FROM model_runs WHERE process_type = 'sensor_csv' AND company_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY created_at DESC, model_id DESC) = 1),
+s AS (SELECT model_id, trained_on_upload_id AS upload_id, TRUE AS train FROM m
+      UNION ALL SELECT m.model_id, u.upload_id, FALSE FROM m JOIN uploads u ON u.company_id = m.company_id
+        AND u.created_at > m.created_at AND u.upload_id IS DISTINCT FROM m.trained_on_upload_id),
+j AS (SELECT s.model_id, s.train, r.* FROM (SELECT DISTINCT * FROM sensor_readings) r JOIN s ON s.upload_id = r.upload_id),
+v AS ({_VALUES}),
+g AS (SELECT model_id, column_name, x, count(*) FILTER (WHERE train) AS t, count(*) FILTER (WHERE NOT train) AS w FROM v GROUP BY ALL),
+c AS (SELECT model_id, column_name, sum(t) OVER o AS ct, sum(w) OVER o AS cw, sum(t) OVER p AS nt, sum(w) OVER p AS nw FROM g
+      WINDOW o AS (PARTITION BY model_id, column_name ORDER BY x), p AS (PARTITION BY model_id, column_name)),
+d AS (SELECT model_id, column_name, any_value(nt) AS nt, any_value(nw) AS nw,
+        CASE WHEN any_value(nt) > 0 AND any_value(nw) > 0 THEN max(abs(ct / nt - cw / nw)) END AS drift FROM c GROUP BY ALL)
+SELECT m.model_id, m.company_id, k.column_name, CAST(coalesce(nt, 0) AS BIGINT) AS n_train, CAST(coalesce(nw, 0) AS BIGINT) AS n_new, drift
+FROM m, (SELECT unnest({SENSOR_COLUMNS!r}) AS column_name) k
+LEFT JOIN d ON d.model_id = m.model_id AND d.column_name = k.column_name
+"""

@@ -11,6 +11,7 @@ from lineqa.functions.expr import finite_or_null, is_finite
 from lineqa.operators import features as ft
 from lineqa.operators import quality as q
 from lineqa.operators import readings as rd
+from lineqa.operators.store import append_new, output_dir, write_groups
 from lineqa.plans.sqlparts import finite
 from lineqa.sources.tables import read_table
 
@@ -68,23 +69,35 @@ def multi_target_features(spark: SparkSession, data_dir: str, targets=TARGETS, t
 
 
 def upload_feature_selection(spark: SparkSession, data_dir: str, k: int = 20, threshold: float = 0.2,
-                             collinear: float = 0.9) -> DataFrame:
-    """Per upload: score, rank the top k and prune collinear pair features."""
+                             collinear: float = 0.9, out_dir: str | None = None) -> DataFrame:
+    """Per upload: score, rank the top k and prune collinear pair features. The
+    newest selection of each upload is kept in ``feature_selection``; name and
+    formula of every feature ever kept go to ``feature_lineage``."""
     df = _labelled(spark, data_dir)
     cands = ft.pair_candidates(CORE_SENSORS)
     scores = ft.score_candidates(df, cands, ["machine_failure"], by=["upload_id"])
     ranked = ft.rank_scores(scores, threshold, k, by=["upload_id"])
     marked = ft.grouped_collinear(df, ranked, cands, ["upload_id"], collinear)
     formulas = df.sparkSession.createDataFrame([(c.name, c.formula) for c in cands], "feature_name string, formula string")
-    return (marked.where("kept").join(F.broadcast(formulas), "feature_name")
+    kept = (marked.where("kept").join(F.broadcast(formulas), "feature_name")
             .select("upload_id", "feature_name", "rank", "score", "formula"))
+    out = output_dir(spark, out_dir)
+    selection = write_groups(kept, f"{out}/feature_selection", "upload_id")
+    append_new(selection.select("upload_id", "feature_name", "formula"), f"{out}/feature_lineage",
+               ["upload_id", "feature_name"])
+    return selection
 
 
-def formula_features(spark: SparkSession, data_dir: str, formulas=DEFAULT_FORMULAS) -> DataFrame:
-    """User arithmetic features over numbered sensor columns; bad formulas are skipped."""
+def formula_features(spark: SparkSession, data_dir: str, formulas=DEFAULT_FORMULAS,
+                     out_dir: str | None = None) -> DataFrame:
+    """User arithmetic features over numbered sensor columns. ``formula_lineage``
+    records name and formula of each feature, ``skipped_formulas`` those that fail and why."""
     df = rd.distinct_readings(read_table(spark, data_dir, "sensor_readings"))
-    out, _skipped, _lineage = ft.formula_features(df, list(formulas), CORE_SENSORS)
-    return out
+    values, skipped, lineage = ft.formula_features(df, list(dict.fromkeys(formulas)), CORE_SENSORS)
+    out = output_dir(spark, out_dir)
+    append_new(spark.createDataFrame(lineage, "feature_name string, formula string"), f"{out}/formula_lineage", ["formula"])
+    append_new(spark.createDataFrame(skipped, "formula string, reason string"), f"{out}/skipped_formulas", ["formula"])
+    return values
 
 
 def line_frame_preparation(spark: SparkSession, data_dir: str, threshold: float = 0.95, target: str = "response",

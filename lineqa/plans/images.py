@@ -4,6 +4,7 @@ splits, scoring, logging, routing and explanations."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.window import Window
 from lineqa.functions.expr import hash_key, lower_trim
 from lineqa.operators import images as im
 from lineqa.operators.sequence import number_rows
+from lineqa.operators.store import append_new, output_dir, save_once
 from lineqa.plans.sqlparts import hash_key as sql_hash
 from lineqa.sources import files as fs
 from lineqa.sources.tables import read_table
@@ -80,9 +82,14 @@ def _inbox(spark, data_dir):
     return fs.inbox_images(_files(spark, data_dir))
 
 
-def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One prediction log record per decodable inbox image."""
-    return im.prediction_log(_inbox(spark, data_dir))
+def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One log record per decodable inbox image, appended once to
+    ``prediction_log``; each run also exports the whole log as CSV."""
+    out = output_dir(spark, out_dir)
+    records = save_once(im.prediction_log(_inbox(spark, data_dir)), "predictions")
+    log = append_new(records, f"{out}/prediction_log", ["saved_filename"])
+    log.write.csv(f"{out}/prediction_log_csv/{uuid.uuid4().hex}", header=True)
+    return log
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -93,10 +100,11 @@ def latest_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
             .select("position", "ts", "filename", "prediction", "probability"))
 
 
-def route_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inbox images filed by predicted class, originals and overlays apart."""
-    inbox = _inbox(spark, data_dir)
-    return im.route(im.score(inbox), im.heatmaps(inbox))
+def route_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Inbox images filed by predicted class, originals and overlays apart, in
+    ``routed`` (partitioned by prediction and kind)."""
+    return append_new(im.route(_inbox(spark, data_dir)), f"{output_dir(spark, out_dir)}/routed", ["path", "kind"],
+                      ("prediction", "kind"))
 
 
 def activation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,29 +176,32 @@ SELECT path, label, CASE WHEN rn <= ceil(0.2 * n) THEN 'test' ELSE 'train' END A
 """
 
 
-def class_top_up(spark: SparkSession, data_dir: str, n: int = 5, max_receivers: int = 100_000) -> DataFrame:
+def class_top_up(spark: SparkSession, data_dir: str, n: int = 5, block: int = 100_000) -> DataFrame:
     """Single-label uploads topped up with n images of the other label from other uploads.
 
     The key of a candidate depends on the receiving upload, so every receiver
-    scores every candidate of the label it lacks. The receivers table is
-    broadcast only after checking its size; each task keeps its n best per
-    receiver before the shuffle.
+    scores every candidate of the label it lacks. Receivers are broadcast in
+    blocks of about ``block``, however many there are; each task keeps its n
+    best per receiver before the shuffle.
     """
     lab = _labelled(spark, data_dir).select("upload_id", "path", "label")
     per = lab.groupBy("upload_id").agg(F.count_distinct("label").alias("_k"), F.first("label").alias("_has"))
     single = per.where(F.col("_k") == 1).select(
         F.col("upload_id").alias("receiver"), F.when(F.col("_has") == "ok", "defect").otherwise("ok").alias("need"))
-    n_receivers = single.count()
-    if n_receivers > max_receivers:
-        raise ValueError(f"{n_receivers} single-label uploads exceed the broadcast bound {max_receivers}")
+    single = save_once(single, "receivers")
+    blocks = max(1, -(-single.count() // block))
     own = lab.join(single.select(F.col("receiver").alias("upload_id")), "upload_id").select(
         "upload_id", "path", "label", F.lit(False).alias("added"))
-    cands = lab.join(F.broadcast(single), lab["label"] == single["need"]).where(F.col("upload_id") != F.col("receiver"))
     key = hash_key(F.concat(F.col("receiver"), F.lit(":"), F.col("path")), seed=None)
     w = Window.partitionBy("receiver").orderBy(key, F.col("path"))
-    added = (cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-             .select(F.col("receiver").alias("upload_id"), "path", "label", F.lit(True).alias("added")))
-    return own.unionByName(added)
+    result = own
+    for i in range(blocks):
+        part = single.where(F.pmod(F.xxhash64("receiver"), F.lit(blocks)) == i)
+        cands = lab.join(F.broadcast(part), (F.col("label") == F.col("need")) & (F.col("upload_id") != F.col("receiver")))
+        best = cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+        result = result.unionByName(best.select(F.col("receiver").alias("upload_id"), "path", "label",
+                                                F.lit(True).alias("added")))
+    return result
 
 
 CLASS_TOP_UP_SQL = f"""
@@ -250,33 +261,38 @@ FROM g JOIN uploads u ON u.upload_id = g.upload_id LEFT JOIN ({_LATEST_LABEL_SQL
 """
 
 
-def image_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decodable images of image uploads with size, format, label and defect flag."""
+def image_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decodable images of image uploads with size, format, label and defect
+    flag, appended to ``image_catalog``; the others go to ``image_errors``."""
     files = fs.upload_image_parts(_files(spark, data_dir)).where(
         F.col("upload_id").isNotNull() & ~F.col("path").endswith("/") & fs.has_image_suffix(F.col("path")))
     uploads = read_table(spark, data_dir, "uploads").where(lower_trim("file_type") == "image").select(
         "upload_id", (lower_trim("label_type") == "binary").alias("_binary"))
-    df = im.with_info(files.join(uploads, "upload_id")).where(F.col("_info.readable"))
-    df = df.join(_latest_folder_labels(spark, data_dir), ["upload_id", "folder"], "left")
+    seen = save_once(im.with_info(files.join(uploads, "upload_id")).select(
+        "path", "upload_id", "folder", "length", "modification_time", "_binary", "_info"), "image-info")
+    out = output_dir(spark, out_dir)
+    append_new(im.errors(seen.where(~F.col("_info.readable"))), f"{out}/image_errors", ["image_path"])
+    df = seen.where(F.col("_info.readable")).join(_latest_folder_labels(spark, data_dir), ["upload_id", "folder"], "left")
     label = F.coalesce("_label", F.lit("ok"))
-    return df.select(F.col("path").alias("image_path"), "upload_id", F.col("_info.width").alias("width"),
+    rows = df.select(F.col("path").alias("image_path"), "upload_id", F.col("_info.width").alias("width"),
                      F.col("_info.height").alias("height"), F.col("_info.format").alias("format"),
                      F.when(F.coalesce("_binary", F.lit(False)), label == "defect").alias("is_defect"))
+    return append_new(rows, f"{out}/image_catalog", ["image_path"])
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions joined to the image catalog by path; uncatalogued paths drop out."""
-    files = _files(spark, data_dir)
-    catalog = (fs.upload_image_parts(files).where(F.col("upload_id").isNotNull() & fs.has_image_suffix(F.col("path")))
+    parts = fs.upload_image_parts(_files(spark, data_dir))
+    catalog = (parts.where(F.col("upload_id").isNotNull() & fs.has_image_suffix(F.col("path")))
                .join(read_table(spark, data_dir, "uploads").where(lower_trim("file_type") == "image").select("upload_id"),
-                     "upload_id", "left_semi")
-               .select(F.col("path").alias("image_path"), "upload_id"))
-    preds = im.score(files).select(F.col("path").alias("image_path"), "prediction", "defect_probability")
-    return catalog.join(preds, "image_path").select(
-        "image_path", "upload_id", F.lit(None).cast("bigint").alias("model_id"),
+                     "upload_id", "left_semi"))
+    return im.score(catalog).select(
+        F.col("path").alias("image_path"), "upload_id", F.lit(None).cast("bigint").alias("model_id"),
         (F.col("prediction") == "defect").alias("is_defect"), "defect_probability")
 
 
-def image_preprocess(spark: SparkSession, data_dir: str, size: int = 300) -> DataFrame:
-    """Decodable images resized to size x size RGB in [0, 1]."""
-    return im.preprocess(_files(spark, data_dir), size)
+def image_preprocess(spark: SparkSession, data_dir: str, size: int = 300, out_dir: str | None = None) -> DataFrame:
+    """Decodable images resized to size x size RGB in [0, 1]; the others go to ``image_errors``."""
+    seen = save_once(im.preprocess(_files(spark, data_dir), size), "pixels")
+    append_new(im.errors(seen.where(F.col("pixels").isNull())), f"{output_dir(spark, out_dir)}/image_errors", ["image_path"])
+    return seen.where(F.col("pixels").isNotNull()).select("path", "height", "width", "pixels")

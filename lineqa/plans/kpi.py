@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lineqa.operators import kpi, readings as rd
+from lineqa.operators.store import append_new, output_dir, write_groups
 from lineqa.plans.sqlparts import READING_TS, finite, minutes
 from lineqa.sources.tables import read_table
 
 
-def kpi_dashboard(spark: SparkSession, data_dir: str, as_of=kpi.DEFAULT_AS_OF) -> DataFrame:
+def kpi_dashboard(spark: SparkSession, data_dir: str, as_of=kpi.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Dashboard row per machine: mean torque, alarms, first-pass rate, output,
-    automation, MTTR, MTBF and quality cost."""
-    return kpi.dashboard(read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "repair_log"), as_of)
+    automation, MTTR, MTBF and quality cost. The rows join the metrics history
+    in ``dashboard_metrics``; a second run for the same time adds none."""
+    rows = kpi.dashboard(read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "repair_log"), as_of)
+    history = append_new(rows, f"{output_dir(spark, out_dir)}/dashboard_metrics", ["metric_time", "sensor_id"])
+    return history.where(F.col("metric_time") == F.lit(as_of).cast("timestamp_ntz"))
 
 
 KPI_DASHBOARD_SQL = f"""
@@ -78,9 +82,11 @@ FROM r GROUP BY upload_id
 """
 
 
-def repair_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair records with derived duration and status."""
-    return kpi.repair_records(read_table(spark, data_dir, "repair_log"))
+def repair_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair records with derived duration and status, appended to ``repairs`` once each."""
+    records = kpi.repair_records(read_table(spark, data_dir, "repair_log")).distinct()
+    return append_new(records, f"{output_dir(spark, out_dir)}/repairs",
+                      ["sensor_id", "failure_timestamp", "resolved_timestamp", "source"])
 
 
 REPAIR_LOG_INGEST_SQL = f"""
@@ -120,9 +126,10 @@ SELECT upload_id, count(x) AS n_values, coalesce(avg(x), 0.0) AS avg_value FROM
 """
 
 
-def production_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One product record per distinct reading for plant KPIs."""
-    return rd.production_log(read_table(spark, data_dir, "sensor_readings"))
+def production_log_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One product record per distinct reading for plant KPIs, stored by upload in ``production_log``."""
+    log = rd.production_log(read_table(spark, data_dir, "sensor_readings"))
+    return write_groups(log, f"{output_dir(spark, out_dir)}/production_log", "upload_id").drop("upload_id")
 
 
 PRODUCTION_LOG_BUILD_SQL = f"""
@@ -130,3 +137,28 @@ SELECT upload_id || '_P' || CAST(udi AS VARCHAR) AS product_id, coalesce({READIN
        sensor_id, CAST(machine_failure AS BOOLEAN) AS anomaly_detected, TRUE AS is_automated
 FROM (SELECT DISTINCT * FROM sensor_readings)
 """
+
+
+def machine_availability(spark: SparkSession, data_dir: str, as_of=kpi.DEFAULT_AS_OF) -> DataFrame:
+    """Monthly availability of each machine, overlapping repairs counted once."""
+    return kpi.availability(read_table(spark, data_dir, "repair_log"), as_of)
+
+
+MACHINE_AVAILABILITY_SQL = """
+WITH r AS (SELECT DISTINCT sensor_id, failure_timestamp AS f,
+             least(coalesce(resolved_timestamp, TIMESTAMP '2025-07-01'), TIMESTAMP '2025-07-01') AS t
+           FROM repair_log WHERE failure_timestamp < TIMESTAMP '2025-07-01'
+             AND (resolved_timestamp IS NULL OR resolved_timestamp >= failure_timestamp)),
+e AS (SELECT sensor_id, f AS ts, 1 AS d FROM r UNION ALL SELECT sensor_id, t, -1 FROM r
+      UNION ALL SELECT s.sensor_id, m.ts, 0 FROM (SELECT DISTINCT sensor_id FROM r) s,
+        (SELECT unnest(generate_series(date_trunc('month', min(f)), TIMESTAMP '2025-07-01', INTERVAL 1 MONTH)) AS ts FROM r) m),
+g AS (SELECT sensor_id, ts, sum(d) AS d FROM e GROUP BY ALL),
+o AS (SELECT sensor_id, ts, lead(ts) OVER w AS next_ts, sum(d) OVER w AS n_open FROM g WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)),
+dn AS (SELECT sensor_id, CAST(date_trunc('month', ts) AS DATE) AS month, sum(epoch_us(next_ts) - epoch_us(ts)) / 60000000.0 AS down
+       FROM o WHERE n_open > 0 AND next_ts > ts GROUP BY ALL),
+fl AS (SELECT sensor_id, CAST(date_trunc('month', f) AS DATE) AS month, count(DISTINCT f) AS n FROM r GROUP BY ALL)
+SELECT dn.sensor_id, dn.month, down AS downtime_minutes, coalesce(n, 0) AS n_failures,
+  1 - down / ((epoch_us(least(CAST(dn.month + INTERVAL 1 MONTH AS TIMESTAMP), TIMESTAMP '2025-07-01'))
+               - epoch_us(CAST(dn.month AS TIMESTAMP))) / 60000000.0) AS availability
+FROM dn LEFT JOIN fl ON fl.sensor_id = dn.sensor_id AND fl.month = dn.month
+"""

@@ -12,9 +12,10 @@ from lineqa.functions.columns import SENSOR_COLUMNS
 from lineqa.functions.expr import hash_key, parse_reading_time
 from lineqa.operators import catalog, readings as rd
 from lineqa.operators.sequence import number_rows
+from lineqa.operators.store import append_new, output_dir, write_groups
 from lineqa.plans.sqlparts import READING_TS, finite, hash_key as sql_hash
 from lineqa.sources import csv as csv_source
-from lineqa.sources.tables import read_table
+from lineqa.sources.tables import READING_SCHEMA, read_table, table_path
 
 
 def _readings(spark, data_dir):
@@ -89,9 +90,19 @@ FROM d JOIN t USING (upload_id) GROUP BY d.upload_id, t.n_rows
 """
 
 
-def sensor_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct readings of sensor uploads in the catalog shape (feature maps, parsed time)."""
-    return rd.to_reading_catalog(_readings(spark, data_dir), read_table(spark, data_dir, "uploads"))
+def sensor_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct readings of sensor uploads in the catalog shape (feature maps, parsed time).
+
+    Readings are stored by upload in ``readings``; the rows of ``uploads`` follow
+    only after them, so an upload in the catalog always has its readings.
+    """
+    out = output_dir(spark, out_dir)
+    raw = spark.read.schema(READING_SCHEMA).parquet(table_path(data_dir, "sensor_readings"))
+    uploads = read_table(spark, data_dir, "uploads")
+    stored = write_groups(rd.to_reading_catalog(raw, uploads), f"{out}/readings", "upload_id")
+    ingested = catalog.normalise_uploads(uploads).where("valid and file_type = 'sensor_csv'").drop("valid")
+    append_new(ingested, f"{out}/uploads", ["upload_id"])
+    return stored
 
 
 _FEATURE_MAP = "MAP {" + ", ".join(
@@ -109,9 +120,10 @@ FROM r
 """
 
 
-def ingest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary target and failure-mode map per reading, per the upload's task type."""
-    return rd.target_rows(_readings(spark, data_dir), read_table(spark, data_dir, "uploads"))
+def ingest_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Binary target and failure-mode map per reading, per the upload's task type, stored by upload in ``targets``."""
+    rows = rd.target_rows(_readings(spark, data_dir), read_table(spark, data_dir, "uploads"))
+    return write_groups(rows, f"{output_dir(spark, out_dir)}/targets", "upload_id")
 
 
 INGEST_TARGETS_SQL = """
@@ -231,9 +243,14 @@ FROM (SELECT DISTINCT reading_id FROM sensor_readings)
 """
 
 
-def register_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload rows with normalised enumerations and a validity flag."""
-    return catalog.normalise_uploads(read_table(spark, data_dir, "uploads"))
+def register_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upload rows with normalised enumerations and a validity flag. Valid rows
+    are appended to ``uploads``, the others to ``uploads_quarantine``."""
+    out = output_dir(spark, out_dir)
+    rows = catalog.normalise_uploads(read_table(spark, data_dir, "uploads"))
+    append_new(rows.where("valid").drop("valid"), f"{out}/uploads", ["upload_id"])
+    append_new(rows.where("not valid").drop("valid"), f"{out}/uploads_quarantine", ["upload_id"])
+    return rows
 
 
 REGISTER_UPLOAD_SQL = """
@@ -255,16 +272,32 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct readings with a parsed time, numbered per upload in time order."""
-    df = rd.distinct_readings(_readings(spark, data_dir)).withColumn("reading_ts", parse_reading_time("reading_time"))
-    df = df.where(F.col("reading_ts").isNotNull())
-    numbered = number_rows(df, ["upload_id"], ["reading_ts", "udi", "reading_id", "received_at"])
+    timed = _readings(spark, data_dir).withColumn("reading_ts", parse_reading_time("reading_time"))
+    timed = timed.where(F.col("reading_ts").isNotNull())
+    numbered = number_rows(rd.distinct_readings(timed), ["upload_id"], ["reading_ts", "udi", "reading_id", "received_at"],
+                           sized_from=timed)
     return numbered.select("reading_id", "upload_id", "reading_ts", "row_no")
 
 
 def generate_timestamps(spark: SparkSession, data_dir: str, start=_dt.datetime(2025, 5, 20, 9, 0, 0),
                         interval_minutes: int = 3) -> DataFrame:
     """Regular synthetic times start + i x interval per upload, in udi order."""
-    df = rd.distinct_readings(_readings(spark, data_dir))
-    numbered = number_rows(df, ["upload_id"], ["udi", "reading_id", "received_at"], name="_i")
+    raw = _readings(spark, data_dir)
+    numbered = number_rows(rd.distinct_readings(raw), ["upload_id"], ["udi", "reading_id", "received_at"], name="_i",
+                           sized_from=raw)
     ts = F.timestamp_add("MINUTE", (F.col("_i") - 1) * interval_minutes, F.lit(start).cast("timestamp_ntz"))
     return numbered.select("reading_id", "upload_id", ts.alias("generated_ts"))
+
+
+SCAN_COLUMNS = ("reading_id", "sensor_id", "udi", "received_at", "torque_nm", "machine_failure")
+
+
+def upload_scan(spark: SparkSession, data_dir: str, upload_id: str = "s1", columns=SCAN_COLUMNS) -> DataFrame:
+    """Chosen columns of one upload's readings, re-sent copies once. An unknown column is an error."""
+    return rd.distinct_readings(_readings(spark, data_dir).where(F.col("upload_id") == upload_id)).select(*columns)
+
+
+UPLOAD_SCAN_SQL = """
+SELECT reading_id, sensor_id, udi, received_at, torque_nm, machine_failure
+FROM (SELECT DISTINCT * FROM sensor_readings WHERE upload_id = 's1')
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lineqa.operators import images as im
+from lineqa.operators.store import read_stored
 from lineqa.sources import files as fs
 
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
@@ -45,8 +46,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, root: str = fs.
                                     F.round("p_ok", 4).alias("probability"),
                                     (F.lit(1.0) - F.col("p_ok")).alias("defect_probability"), "modification_time",
                                     "batch_id")
-        routed = im.route(scored.select("path", "prediction", "content"), im.heatmaps(good)).withColumn(
-            "batch_id", F.lit(batch_id))
+        routed = im.route(good).withColumn("batch_id", F.lit(batch_id))
         counts = inbox.agg(F.count(F.lit(1)).alias("n_files"), F.count_if(~F.col("_info.readable")).alias("n_errors"))
         rate = counts.select(F.lit(batch_id).alias("batch_id"), "n_files", "n_errors",
                              (F.col("n_errors") / F.col("n_files")).alias("error_rate"))
@@ -65,7 +65,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, root: str = fs.
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = False,
-          interval: str = "10 seconds", files_per_batch: int = 1) -> StreamingQuery:
+          interval: str = "10 seconds", files_per_batch: int = 1000) -> StreamingQuery:
     """Start the inbox stream over a landing folder of file-listing batches.
 
     ``available_now`` drains what has arrived and stops (for scheduled
@@ -78,30 +78,21 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, a
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def registered(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, f"{out_dir}/image_catalog", "image_path string, upload_id string, width int, height int, "
+    return read_stored(spark, f"{out_dir}/image_catalog", "image_path string, upload_id string, width int, height int, "
                  "format string, modification_time timestamp_ntz, batch_id long")
 
 
 def predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, f"{out_dir}/predictions", "image_path string, prediction string, probability double, "
+    return read_stored(spark, f"{out_dir}/predictions", "image_path string, prediction string, probability double, "
                  "defect_probability double, modification_time timestamp_ntz, batch_id long")
 
 
 def dead_letter(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, f"{out_dir}/dead_letter", "image_path string, error string, length bigint, "
+    return read_stored(spark, f"{out_dir}/dead_letter", "image_path string, error string, length bigint, "
                  "modification_time timestamp_ntz, batch_id long")
 
 
 def error_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, f"{out_dir}/error_rates", "batch_id long, n_files long, n_errors long, error_rate double, "
+    return read_stored(spark, f"{out_dir}/error_rates", "batch_id long, n_files long, n_errors long, error_rate double, "
                  "above_goal boolean")

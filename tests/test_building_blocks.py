@@ -54,7 +54,7 @@ def test_json_number_rejects_non_numbers(spark):
 def test_number_rows_dense_with_hot_group(spark):
     rows = [("hot", i % 50, i) for i in range(3000)] + [("cold", i, i) for i in range(7)]
     df = spark.createDataFrame(rows, "g string, k int, id int")
-    out = number_rows(df, ["g"], ["k", "id"], ranges=8)
+    out = number_rows(df, ["g"], ["k", "id"], rows_per_range=400)
     for g, n in [("hot", 3000), ("cold", 7)]:
         got = out.where(F.col("g") == g).orderBy("row_no").collect()
         assert [r["row_no"] for r in got] == list(range(1, n + 1))
