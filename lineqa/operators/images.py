@@ -219,23 +219,38 @@ def route(files: DataFrame) -> DataFrame:
     return long.select("path", "prediction", "kind", target.alias("target_path"), "content")
 
 
-def grey_grid(files: DataFrame, size: int = 16) -> DataFrame:
-    """Decodable images as size x size grey arrays in [0, 1] (for attributions)."""
-    pre = preprocess(files, size).where(F.col("pixels").isNotNull())
-    grey = F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)),
-                       lambda i: (F.element_at("pixels", i * 3 + 1) + F.element_at("pixels", i * 3 + 2)
-                                  + F.element_at("pixels", i * 3 + 3)) / 3.0)
-    return pre.select("path", grey.alias("grey"))
-
-
-def linear_attributions(images: DataFrame, background: DataFrame, weight: float, size: int = 16) -> DataFrame:
-    """Exact SHAP values of a linear pixel model f(x) = weight x sum(x):
-    contribution_i = weight x (x_i - mean of background_i). The background mean
-    is one array of size x size values (a proven bound), reduced by an
-    aggregate; its size x size values are attached to every image as literals."""
-    idx = background.select(F.posexplode("grey").alias("i", "v"))
-    mean = {r["i"]: r["m"] for r in idx.groupBy("i").agg(F.avg("v").alias("m")).collect()}
-    base = F.array(*[F.lit(float(mean.get(i, 0.0))) for i in range(size * size)])
-    contrib = F.zip_with("grey", base, lambda x, b: F.lit(weight) * (x - b))
-    return images.select("path", contrib.alias("attribution"),
-                           F.aggregate(contrib, F.lit(0.0), lambda acc, x: acc + x).alias("total"))
+def _dark_cells(data, size: int):
+    pixels = png.decode_png(bytes(data) if data is not None else None)
+    if pixels is None:
+        return None
+    dark = png.luminance_mean(pixels) < DARK_LEVEL
+    h, w = dark.shape
+    cell = ((np.arange(h) * size) // h)[:, None] * size + ((np.arange(w) * size) // w)[None, :]
+    return np.bincount(cell[dark], minlength=size * size) / dark.size
+
+
+def dark_cells(files: DataFrame, size: int = 16) -> DataFrame:
+    """Per decodable image, how much each cell of a size x size grid adds to its dark share."""
+    cells = F.pandas_udf(lambda content: content.map(lambda data: _dark_cells(data, size)), ArrayType(DoubleType()))
+    found = files.select("path", cells.asNondeterministic()("content").alias("cells"))
+    return found.where(F.col("cells").isNotNull())
+
+
+def score_attributions(images: DataFrame, background: DataFrame, size: int = 16) -> DataFrame:
+    """Contribution of each grid cell to an image's defect probability.
+
+    The probability is min(1, 20 x dark share), so each cell's difference from
+    the mean background image counts in proportion, scaled such that ``total``,
+    the sum, is the image's probability less that of the mean background. The
+    mean is one array of size x size numbers, attached to every image as literals.
+    """
+    means = background.select(F.posexplode("cells").alias("i", "v")).groupBy("i").agg(F.avg("v").alias("m")).collect()
+    mean = {r["i"]: float(r["m"]) for r in means}
+    base = [mean.get(i, 0.0) for i in range(size * size)]
+    dark = F.aggregate("cells", F.lit(0.0), lambda total, x: total + x)
+    gap = dark - F.lit(sum(base))
+    total = stand_in_p_ok(F.lit(sum(base))) - stand_in_p_ok(dark)
+    scale = F.when(F.abs(gap) > 1e-12, total / gap).otherwise(F.lit(0.0))
+    with_scale = images.select("path", "cells", scale.alias("_scale"), total.alias("total"))
+    share = F.zip_with("cells", F.array(*[F.lit(b) for b in base]), lambda x, b: F.col("_scale") * (x - b))
+    return with_scale.select("path", share.alias("attribution"), "total")

@@ -125,10 +125,10 @@ def background_sample(spark: SparkSession, data_dir: str, n: int = 50) -> DataFr
 
 
 def attributions(spark: SparkSession, data_dir: str, size: int = 16) -> DataFrame:
-    """Per-pixel contributions of each image's darkness score against the background sample."""
+    """Where each image's defect probability comes from, against the background sample."""
     files = _files(spark, data_dir)
-    background = background_sample(spark, data_dir).join(files, "path").select("path", "content")
-    return im.linear_attributions(im.grey_grid(files, size), im.grey_grid(background, size), weight=-1.0, size=size)
+    cells = save_once(im.dark_cells(files, size), "dark-cells")
+    return im.score_attributions(cells, cells.join(background_sample(spark, data_dir), "path", "left_semi"), size)
 
 
 def gallery_per_label(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
