@@ -210,7 +210,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Pack whole texts; each document ends with ``end_id`` and a null text has only that.
 
-    Returns per piece doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    Returns per piece doc_id, piece, start, length, ids (little-endian unsigned
+    32-bit), sequence_id and offset. The ids of a sequence's pieces in the order
+    of their offsets are the training sequence.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    return pack(token_pieces(docs, tokenizer_path, capacity, end_id), capacity)

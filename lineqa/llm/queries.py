@@ -18,7 +18,8 @@ def word_tokenizer() -> str:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as possible."""
-    return packing.packed_documents(read_table(spark, data_dir, "documents"), word_tokenizer(), 2048, 0)
+    packed = packing.packed_documents(read_table(spark, data_dir, "documents"), word_tokenizer(), 2048, 0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 import random
+from collections import defaultdict
 
 import corpus_pipeline
 from lineqa.llm.mixing import mixed_texts
+from lineqa.llm.queries import word_tokenizer
+from lineqa.llm.tokens import word_ids
 
 
 def documents(spark):
@@ -18,13 +21,21 @@ def documents(spark):
 def test_every_stage_takes_effect(spark):
     docs, sizes = documents(spark), []
     for name, stage in corpus_pipeline.STAGES:
-        new = stage(spark, docs, "")
+        mixed, new = docs, stage(spark, docs, "")
         if name != "packing":
             assert new.dtypes == docs.dtypes
         docs = spark.createDataFrame(new.collect(), new.schema)
         sizes.append(docs.count())
     assert sizes[:3] == [83, 82, 81]
     assert {"sequence_id", "offset"} <= set(docs.columns)
+    encoder = word_ids(word_tokenizer())
+    ids = sorted(encoder.encode(x.text.encode()) + bytes(4) for x in mixed.collect())
+    pieces = defaultdict(list)
+    for x in docs.collect():
+        pieces[x.sequence_id].append((x.offset, bytes(x.ids)))
+    sequences = [b"".join(part for _, part in sorted(parts)) for parts in pieces.values()]
+    assert max(map(len, ids)) <= 4 * 2048 >= max(map(len, sequences))
+    assert sum(map(len, sequences)) == sum(map(len, ids)) and all(any(x in y for y in sequences) for x in ids)
 
 
 def test_empty_documents(spark):

@@ -1,5 +1,4 @@
 import random
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,8 +34,8 @@ def test_packed_documents(spark):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         for k in range(0, len(ids), 64):
             part = ids[k:k + 64]
-            expected[doc_id, k // 64, k, len(part), zlib.crc32(np.array(part, "<u4").tobytes())] += 1
-    assert Counter((x.doc_id, x.piece, x.start, x.length, x.ids_crc32) for x in found) == expected
+            expected[doc_id, k // 64, k, len(part), np.array(part, "<u4").tobytes()] += 1
+    assert Counter((x.doc_id, x.piece, x.start, x.length, bytes(x.ids)) for x in found) == expected
     sequences = defaultdict(list)
     for x in found:
         sequences[x.sequence_id].append((x.offset, x.length))
