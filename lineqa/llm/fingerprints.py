@@ -17,43 +17,61 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from lineqa.llm.process import once
 from lineqa.llm.words import mix, word_batches
 
-#: Samples of a fingerprint, words of a term, and number of different terms told apart.
-SAMPLES, TERM_WORDS, TERMS = 128, 2, 1 << 16
+#: Samples of a fingerprint, words of a term, and terms whose numbers are drawn at a time.
+SAMPLES, TERM_WORDS, SLICE_TERMS = 128, 2, 2048
+_KEYS = np.random.default_rng(977).integers(1, 2**63, (SAMPLES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Documents that are read in order by one range, and the most ranges.
 RANGE_ROWS, MOST_RANGES = 500, 10_000
 
 
-def _draws() -> tuple[np.ndarray, ...]:
-    """For each term and sample: r, beta and ln c of the sampling scheme, and the value of a term that occurs once."""
-    rng = np.random.default_rng(977)
-    shape = (TERMS, SAMPLES)
-    r, c = (rng.standard_gamma(2, shape, dtype=np.float32) for _ in range(2))
-    beta = rng.random(shape, dtype=np.float32)
-    log_c = np.log(c)
-    return r, beta, log_c, log_c + r * beta - r
+def _exponential(draws: np.ndarray) -> np.ndarray:
+    """Exponential numbers from uniform 64-bit ones; the largest gives the smallest."""
+    return -np.log(((draws >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53)
+
+
+def _repeated(draws: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """ln of the sampled value, and the count level, of terms that occur ``counts`` times.
+
+    The scheme needs r and c of Gamma(2, 1) and a uniform beta. They are put
+    together from three exponential numbers so that the value of a term that
+    occurs once is the first of these: c = once + other, r beta = below and
+    r (1 - beta) = ln(c / once).
+    """
+    once, other, below = _exponential(draws), _exponential(mix(draws)), _exponential(mix(~draws))
+    c = once + other
+    r = below + np.log(c / once)
+    level = np.floor(np.log(counts) / r + below / r)
+    return np.log(c) - r * (level + 1) + below, level
 
 
 def fingerprint(terms: np.ndarray) -> np.ndarray:
     """Sixteen bits for each sample of a bag of term hashes; without terms all are zero."""
     if not len(terms):
         return np.zeros(SAMPLES, np.uint16)
-    r, beta, log_c, single = once(("weighted sampling", SAMPLES, TERMS), _draws)
-    found, counts = np.unique((terms >> np.uint64(48)).astype(np.int64), return_counts=True)
-    values, level = single[found], np.zeros((len(found), SAMPLES), np.int32) if (counts > 1).any() else None
-    if level is not None:
-        many = np.flatnonzero(counts > 1)
-        of = found[many]
-        steps = np.floor(np.log(counts[many])[:, None].astype(np.float32) / r[of] + beta[of])
-        values[many] = log_c[of] - r[of] * (steps - beta[of]) - r[of]
-        level[many] = steps
-    best = values.argmin(axis=0)
-    kept = found[best].astype(np.uint64)
-    if level is not None:
-        kept += level[best, np.arange(SAMPLES)].astype(np.uint64) << np.uint64(20)
-    return ((mix(kept + np.uint64(1)) >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
+    found, counts = np.unique(terms, return_counts=True)
+    found, each = mix(found), np.arange(SAMPLES)
+    single, many = found[counts == 1], counts > 1
+    kept, level, value = np.zeros(SAMPLES, np.uint64), np.zeros(SAMPLES), np.full(SAMPLES, np.inf)
+    if len(single):
+        top = np.zeros(SAMPLES, np.uint64)
+        for i in range(0, len(single), SLICE_TERMS):
+            own = single[i:i + SLICE_TERMS]
+            draws = own * _KEYS
+            best = draws.argmax(axis=1)
+            new = draws[each, best]
+            kept, top = np.where(new >= top, own[best], kept), np.maximum(new, top)
+        value = np.log(_exponential(top))
+    found, counts = found[many], counts[many]
+    for i in range(0, len(found), SLICE_TERMS):
+        own = found[i:i + SLICE_TERMS]
+        values, levels = _repeated(own * _KEYS, counts[i:i + SLICE_TERMS])
+        best = values.argmin(axis=1)
+        new = values[each, best]
+        kept, level = np.where(new < value, own[best], kept), np.where(new < value, levels[each, best], level)
+        value = np.minimum(new, value)
+    return ((mix(kept + mix(level.astype(np.uint64))) >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
 
 
 def fingerprints(texts: list[str]) -> list[np.ndarray]:

@@ -18,6 +18,14 @@ def test_collision_rate_is_generalised_jaccard(monkeypatch):
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.06
 
 
+def test_long_texts_of_different_words_are_unlike():
+    for n, repeats in ((50_000, 1), (200_000, 1), (50_000, 3)):
+        a, b = (np.repeat(np.random.default_rng(seed).integers(0, 2**64, n, np.uint64), repeats) for seed in (1, 2))
+        shared = np.concatenate([a[:len(a) // 2], b[len(b) // 2:]])
+        assert fp.likeness(fp.fingerprint(a), fp.fingerprint(b)) < 0.02
+        assert abs(fp.likeness(fp.fingerprint(a), fp.fingerprint(shared)) - 1 / 3) < 0.15
+
+
 def test_edited_texts_and_neighbours(spark, monkeypatch):
     monkeypatch.setattr(fp, "RANGE_ROWS", 7)
     rng = random.Random(9)
