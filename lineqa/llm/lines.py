@@ -5,7 +5,8 @@ words has a hash, and in every stretch of ``RUN_WORDS`` words the smallest one
 is selected. Two texts that share a run of ``RUN_WORDS`` words so select a
 common hash in it. The first text in which it stands is the run's home; each
 match with it grows in both directions as far as the lines agree, and the
-later copy goes.
+later copy goes. As the home may have only part of a longer run, the texts with
+a match are then compared by all their runs that just reach ``RUN_WORDS`` words.
 """
 
 from __future__ import annotations
@@ -40,6 +41,13 @@ def _line_hashes(words: WordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hashes, sizes
 
 
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of lines, which don't depend on where a run stands."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes) * np.arange(1, len(hashes) + 1, dtype=np.uint64), dtype=np.uint64)])
+    plain = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
+    return mix(sums[ends] - sums[starts] - (plain[ends] - plain[starts]) * starts.astype(np.uint64))
+
+
 def select_runs(hashes: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
     """(hash, first line) of the selected runs of a text."""
     words = np.concatenate([[0], np.cumsum(sizes)])
@@ -48,31 +56,86 @@ def select_runs(hashes: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
     starts, ends = starts[ends < len(words)], ends[ends < len(words)]
     if not len(starts):
         return []
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes) * np.arange(1, len(hashes) + 1, dtype=np.uint64), dtype=np.uint64)])
-    plain = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
-    grams = mix(sums[ends] - sums[starts] - (plain[ends] - plain[starts]) * starts.astype(np.uint64))
+    grams = _run_hashes(hashes, starts, ends)
     reach = np.minimum(np.searchsorted(words, words[starts] + RUN_WORDS), len(words))
     last = np.searchsorted(ends, reach, side="right")
     chosen = {i + int(grams[i:k].argmin()) for i, (k, r) in enumerate(zip(last.tolist(), reach.tolist(), strict=True)) if r < len(words)}
     return [(int(grams[i].view(np.int64)), int(starts[i])) for i in sorted(chosen)]
 
 
+def whole_runs(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end of all runs that reach ``RUN_WORDS`` words only with their last or only with their first line.
+
+    Together they cover every longer run.
+    """
+    words = np.concatenate([[0], np.cumsum(sizes)])
+    full = np.flatnonzero(sizes)
+    ends = np.searchsorted(words, words[full] + RUN_WORDS)
+    starts = np.searchsorted(words, words[full + 1] - RUN_WORDS, side="right") - 1
+    runs = np.concatenate([np.stack([full, ends], 1)[ends < len(words)], np.stack([starts, full + 1], 1)[starts >= 0]])
+    first, last = np.unique(runs, axis=0).T
+    return _run_hashes(hashes, first, last), first, last
+
+
 def _line_table(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, hashes, runs) of each text: its lines' hashes and its selected runs."""
+    """(doc_id, text_key, hashes, sizes, runs) of each text: its lines' hashes and numbers of words, and its selected runs."""
     runs = pa.list_(pa.struct([("run", pa.int64()), ("line", pa.int32())]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, selected = [], []
+            hashes, counts, selected = [], [], []
             for _, words in word_batches(batch["text"]):
                 for own, sizes in _line_hashes(words):
                     hashes.append(own.view(np.int64))
+                    counts.append(sizes)
                     selected.append([{"run": run, "line": line} for run, line in select_runs(own, sizes)])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(hashes, pa.list_(pa.int64())), pa.array(selected, runs)],
-                                             ["doc_id", "text_key", "hashes", "runs"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(hashes, pa.list_(pa.int64())),
+                                              pa.array(counts, pa.list_(pa.int32())), pa.array(selected, runs)],
+                                             ["doc_id", "text_key", "hashes", "sizes", "runs"])
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(
-        read, "doc_id long, text_key long, hashes array<long>, runs array<struct<run:long,line:int>>")
+        read, "doc_id long, text_key long, hashes array<long>, sizes array<int>, runs array<struct<run:long,line:int>>")
+
+
+def _repeated_runs(table: DataFrame) -> DataFrame:
+    """(doc_id, text_key, first, last): runs of ``RUN_WORDS`` words of the texts in a line table that stand in an earlier place."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [whole_runs(np.asarray(a.values).view(np.uint64), np.asarray(n.values)) for a, n in zip(batch["hashes"], batch["sizes"], strict=True)]
+            of = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
+            run, first, last = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.uint64)] * 3
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(of)), batch["text_key"].take(pa.array(of)), pa.array(run.view(np.int64)),
+                                              pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+                                             ["doc_id", "text_key", "run", "first", "last"])
+
+    runs = stored(table.select("doc_id", "text_key", "hashes", "sizes").mapInArrow(
+        read, "doc_id long, text_key long, run long, first int, last int"), "runs")
+    here = F.struct("doc_id", "text_key", "first", "last")
+    homes = runs.groupBy("run").agg(F.min(here).alias("home"), F.max(here).alias("end")).where("home < end").select("run", "home")
+    earlier = F.struct("home.doc_id", "home.text_key") < F.struct("doc_id", "text_key")
+    return runs.join(homes, "run").where(earlier | (F.col("home.last") <= F.col("first"))).select("doc_id", "text_key", "first", "last")
+
+
+def _joined(cuts: DataFrame) -> DataFrame:
+    """(doc_id, text_key, cuts) with overlapping and adjacent line ranges made one."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for ranges in batch["cuts"].to_pylist():
+                own = []
+                for x in sorted(ranges, key=lambda x: x["first"]):
+                    if own and x["first"] <= own[-1]["last"]:
+                        own[-1]["last"] = max(own[-1]["last"], x["last"])
+                    else:
+                        own.append(x)
+                out.append(own)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(out, kind)], ["doc_id", "text_key", "cuts"])
+
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+    return (cuts.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
+            .mapInArrow(join, "doc_id long, text_key long, cuts array<struct<first:int,last:int>>"))
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -81,7 +144,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     here = F.struct("doc_id", "text_key", "line")
     places = table.select("doc_id", "text_key", F.inline("runs"))
     homes = places.groupBy("run").agg(F.min(here).alias("home"), F.max(here).alias("last")).where("home < last").select("run", "home")
-    later = places.join(homes, "run").where(here > F.col("home")).select("doc_id", "text_key", "line", "home")
+    shared = stored(places.join(homes, "run").select("doc_id", "text_key", "line", "home"), "shared")
+    later = shared.where(here > F.col("home"))
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
     matches = (later.join(table.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("hashes").alias("of_home")).dropDuplicates(["_id", "_key"]),
                           same("home.doc_id", "_id") & same("home.text_key", "_key"))
@@ -101,8 +165,9 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(first, pa.int32()), pa.array(last, pa.int32())],
                                              ["doc_id", "text_key", "first", "last"])
 
-    return (pairs.mapInArrow(extend, "doc_id long, text_key long, first int, last int")
-            .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("cuts")))
+    matched = shared.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    runs = _repeated_runs(table.join(matched, same("doc_id", "_id") & same("text_key", "_key"), "left_semi"))
+    return _joined(pairs.mapInArrow(extend, "doc_id long, text_key long, first int, last int").unionByName(runs))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -39,3 +39,26 @@ def test_repeats_within_one_text(spark):
     docs = spark.createDataFrame([(1, "\n".join([one, "mid", one, one, "end"]))], "doc_id long, text string")
     assert remove_repeated_lines(docs).first().text == "\n".join([one, "mid", "end"])
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_runs_that_earlier_texts_have_in_parts(spark):
+    """Groups of near copies made up for the test, each with other lines replaced."""
+    rng = random.Random(5)
+    line = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(3, 30)))
+    texts = []
+    for _ in range(40):
+        base = [line() for _ in range(25)]
+        texts += [[line() if rng.random() < 0.15 else x for x in base] for _ in range(12)]
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    left = {x.doc_id: set(x.text.split("\n")) for x in remove_repeated_lines(docs).collect()}
+    for i, text in enumerate(texts):
+        earlier = texts[i - i % 12:i]
+        for other in earlier:
+            run = []
+            for a, b in [*zip(text, other, strict=True), ("", None)]:
+                if a == b:
+                    run.append(a)
+                    continue
+                assert sum(len(x.split()) for x in run) < RUN_WORDS or not left[i] & set(run)
+                run = []
+        assert {x for x in text if not any(x in other for other in earlier)} <= left[i]
