@@ -20,8 +20,13 @@ def _as_documents(rows: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language: null, empty, or without a letter."""
+    """Drop documents without text in any language: null, empty, or without a letter.
+
+    Where no document has a label there are no languages to tell apart, and every text with a letter stays.
+    """
     model = language.fit(docs.select("text", "lang"))
+    if not model.languages:
+        return language.with_letters(docs)
     found = language.predict(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 

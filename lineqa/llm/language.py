@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -110,6 +111,16 @@ def fit(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
                          scripts >= 0.01 * scripts[:, 1:].sum(axis=1, keepdims=True).clip(1))
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows whose ``text`` has a letter of any script."""
+
+    @F.pandas_udf("boolean")
+    def lettered(text: pd.Series) -> pd.Series:
+        return text.map(lambda x: bool(_LETTER.search(x or "")))
+
+    return docs.where(lettered("text"))
+
+
 def best_path(scores: np.ndarray) -> np.ndarray:
     """The language number of every word on the most likely path (words x languages, at least one word)."""
     main = int(scores.sum(axis=0).argmax())

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from lineqa.llm.mixing import mixed_texts
 from lineqa.llm.queries import word_tokenizer
@@ -53,3 +55,10 @@ def test_mixed_texts_are_whole_words(spark):
     for x in taken:
         words = x.text.split()
         assert words and any(whole[x.doc_id][i:i + len(words)] == words for i in range(len(whole[x.doc_id])))
+
+
+def test_documents_without_labels_stay(spark):
+    docs = documents(spark)
+    labelled, plain = (corpus_pipeline.keep_languages(spark, x, "") for x in (docs, docs.withColumn("lang", F.lit(None).cast("string"))))
+    assert plain.dtypes == docs.dtypes
+    assert sorted(x.doc_id for x in plain.collect()) == sorted(x.doc_id for x in labelled.collect()) == list(range(83))
