@@ -37,10 +37,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of every group that shares 80 % of its five-word shingles."""
-    groups = jaccard.similar_documents(docs.select("doc_id", "text"), 5, 80)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, that of the smallest id, of every group that shares 80 % of its five-word shingles.
+
+    Ids may repeat or be missing, so rows are told apart by a stored key of their own.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), 5, 80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

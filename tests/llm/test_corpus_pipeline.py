@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -62,3 +62,11 @@ def test_documents_without_labels_stay(spark):
     labelled, plain = (corpus_pipeline.keep_languages(spark, x, "") for x in (docs, docs.withColumn("lang", F.lit(None).cast("string"))))
     assert plain.dtypes == docs.dtypes
     assert sorted(x.doc_id for x in plain.collect()) == sorted(x.doc_id for x in labelled.collect()) == list(range(83))
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    """Texts made up for the test."""
+    one, two, three, four = (" ".join(f"{k}{i}" for i in range(60)) for k in "abcd")
+    rows = [(5, one), (5, one), (7, two), (7, three), (3, two + " end"), (None, three), (None, four), (None, four), (9, None), (9, None)]
+    found = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, found)) == Counter([(5, one), (3, two + " end"), (7, three), (None, four), (9, None), (9, None)])
