@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from lineqa.llm.words import WordBatch, word_batches
 
-#: Labelled documents that a model is fitted on at most.
+#: Labelled documents that a model is fitted on, about.
 TRAINING_DOCUMENTS = 20_000
 #: Different letter triples, and the log-likelihood that a change of language must gain.
 TRIPLES, SWITCH = 1 << 16, 12.0
@@ -76,12 +76,34 @@ class LanguageModel:
         return out
 
 
+def shares(sizes: dict[str, int], most: int) -> dict[str, float]:
+    """The share to take of each language, so that all of them have equal room among ``most`` texts."""
+    out = {}
+    for i, (lang, n) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        taken = min(n, most / (len(sizes) - i))
+        out[lang], most = taken / n, most - taken
+    return out
+
+
+def _sample(labelled: DataFrame, most: int) -> DataFrame:
+    """About ``most`` different texts, chosen by their hashes."""
+    hashed = labelled.withColumn("_hash", F.xxhash64("text"))
+    sizes = hashed.select("lang", "_hash").distinct().groupBy("lang").count().collect()
+    cuts = [(lang, int(share * 2**62)) for lang, share in shares({x["lang"]: x["count"] for x in sizes}, most).items()]
+    cuts = labelled.sparkSession.createDataFrame(cuts, "lang string, _cut long")
+    chosen = hashed.join(F.broadcast(cuts), "lang").where(F.shiftrightunsigned("_hash", 2) < F.col("_cut"))
+    return chosen.dropDuplicates(["lang", "_hash"]).select("lang", "text")
+
+
 def fit(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from (text, lang) rows; of more than ``most`` a seeded sample of about so many."""
+    """Learn from (text, lang) rows.
+
+    Of more than ``most`` rows, a seeded sample of about so many different texts
+    is taken. Every language has the same room in it, and what a rare one leaves
+    goes to the others.
+    """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    n = labelled.select("lang").count()
-    share = min(1.0, most / max(n, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else labelled
+    sample = labelled if labelled.select("lang").count() <= most else _sample(labelled, most)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,3 +37,13 @@ def test_nothing_to_learn_from(spark):
     model = language.fit(none)
     assert [x.lang_pred for x in language.predict(spark.createDataFrame([("abc",)], "text string"), model).collect()] == ["und"]
     assert language.predict(none, model).count() == 0
+
+
+def test_rare_languages_and_copies_in_a_sample(spark):
+    """Texts made up for the test: a common language, a rare one, and a text with many copies."""
+    rows = [(f"common {i}", "aa") for i in range(3000)] + [(f"rare {i}", "bb") for i in range(5)] + [("copied", "cc")] * 2000
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert language.fit(labelled, 100).languages == ["aa", "bb", "cc"]
+    taken = Counter(x.lang for x in language._sample(labelled, 100).collect())
+    assert taken["bb"] == 5 and taken["cc"] == 1 and 60 < taken["aa"] < 130
+    assert language.shares({"a": 10, "b": 1000, "c": 500}, 110) == {"a": 1.0, "b": 0.05, "c": 0.1}
