@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lineqa.llm import archives, fingerprints, jaccard, language, lines, mixing, packing, token_files, topk, toxicity
+from lineqa.llm import (
+    archives,
+    fingerprints,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    mixture_packing,
+    packing,
+    token_files,
+    topk,
+    toxicity,
+)
 from lineqa.llm.tables import new_folder
 from lineqa.sources.tables import read_table
 
@@ -16,6 +28,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as possible."""
     packed = packing.packed_documents(read_table(spark, data_dir, "documents"), word_tokenizer(), 2048, 0)
@@ -83,3 +100,9 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_chars"))
     return lines.remove_repeated_lines(docs).select(
         "doc_id", "text", (F.col("n_chars") - F.length("text")).alias("removed_chars"))
+
+
+def evenly_mixed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens that each have the corpus's mix of sources."""
+    packed = mixture_packing.mixed_sequences(read_table(spark, data_dir, "documents"), byte_tokenizer(), 1024, 0)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
