@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from lineqa.llm.process import released
 from lineqa.llm.words import WordBatch, word_batches
 
 #: Labelled documents that a model is fitted on, about.
@@ -124,7 +125,7 @@ def fit(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(used), pa.string()), "code": used, "n": total[used]})
 
-    counts = sample.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+    counts = sample.mapInArrow(released(count), "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.zeros((len(languages), TRIPLES + SCRIPTS))
     table[np.searchsorted(languages, counts["lang"]) if languages else [], counts["code"]] = counts["n"]
@@ -148,7 +149,8 @@ def best_path(scores: np.ndarray) -> np.ndarray:
     main = int(scores.sum(axis=0).argmax())
     gain = np.zeros((len(scores) + 1, scores.shape[1]))
     np.cumsum(scores - scores[:, main:main + 1], axis=0, out=gain[1:])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH:
+    # A path with n changes has up to n + 1 stretches in other languages.
+    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH / 2:
         return np.full(len(scores), main)
     rows, value, back = scores.tolist(), scores[0].tolist(), []
     for row in rows[1:]:
@@ -165,11 +167,11 @@ def best_path(scores: np.ndarray) -> np.ndarray:
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred, score and spans (lang, from, to: word numbers) to docs with a ``text``, which is dropped.
 
-    A null text, one without a letter, and any text under a model without
+    Columns of these names in ``docs`` are replaced. A null text, one without a letter, and any text under a model without
     languages are ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "spans")]
     kind = pa.list_(pa.struct([("lang", pa.string()), ("from", pa.int64()), ("to", pa.int64())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,4 +200,4 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     docs = docs.select(*kept, "text")
     schema = T.StructType(docs.schema.fields[:-1]).add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(label, schema.add("spans", T.ArrayType(T.StructType([T.StructField(*x) for x in (("lang", T.StringType()), ("from", T.LongType()), ("to", T.LongType()))]))))
+    return docs.mapInArrow(released(label), schema.add("spans", T.ArrayType(T.StructType([T.StructField(*x) for x in (("lang", T.StringType()), ("from", T.LongType()), ("to", T.LongType()))]))))

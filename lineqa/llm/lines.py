@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from lineqa.llm.process import released
 from lineqa.llm.tables import stored
 from lineqa.llm.words import WordBatch, mix, word_batches
 
@@ -94,7 +95,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
                                              ["doc_id", "text_key", "hashes", "sizes", "runs"])
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(
-        read, "doc_id long, text_key long, hashes array<long>, sizes array<int>, runs array<struct<run:long,line:int>>")
+        released(read), "doc_id long, text_key long, hashes array<long>, sizes array<int>, runs array<struct<run:long,line:int>>")
 
 
 def _repeated_runs(table: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def _repeated_runs(table: DataFrame) -> DataFrame:
                                              ["doc_id", "text_key", "run", "first", "last"])
 
     runs = stored(table.select("doc_id", "text_key", "hashes", "sizes").mapInArrow(
-        read, "doc_id long, text_key long, run long, first int, last int"), "runs")
+        released(read), "doc_id long, text_key long, run long, first int, last int"), "runs")
     here = F.struct("doc_id", "text_key", "first", "last")
     homes = runs.groupBy("run").agg(F.min(here).alias("home"), F.max(here).alias("end")).where("home < end").select("run", "home")
     earlier = F.struct("home.doc_id", "home.text_key") < F.struct("doc_id", "text_key")
@@ -135,7 +136,7 @@ def _joined(cuts: DataFrame) -> DataFrame:
 
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
     return (cuts.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
-            .mapInArrow(join, "doc_id long, text_key long, cuts array<struct<first:int,last:int>>"))
+            .mapInArrow(released(join), "doc_id long, text_key long, cuts array<struct<first:int,last:int>>"))
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
     matched = shared.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     runs = _repeated_runs(table.join(matched, same("doc_id", "_id") & same("text_key", "_key"), "left_semi"))
-    return _joined(pairs.mapInArrow(extend, "doc_id long, text_key long, first int, last int").unionByName(runs))
+    return _joined(pairs.mapInArrow(released(extend), "doc_id long, text_key long, first int, last int").unionByName(runs))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

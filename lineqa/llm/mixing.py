@@ -10,6 +10,7 @@ that gets more blocks than it has repeats some.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from collections.abc import Iterator, Sequence
 
@@ -18,10 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
+from lineqa.llm.process import released
 from lineqa.llm.tables import stored
 
 #: Words of all documents are cut into about so many blocks, and documents into at most so many shards a source.
 BLOCKS, MOST_SHARDS = 200_000, 20_000
+#: A source has at least so many blocks, or blocks of one word.
+SOURCE_BLOCKS = 500
 #: Documents of a shard, unless there would be too many shards.
 SHARD_ROWS = 1024
 SPANS = T.ArrayType(T.StructType([T.StructField("copy", T.IntegerType()), T.StructField("from", T.LongType()), T.StructField("to", T.LongType())]))
@@ -63,6 +67,20 @@ def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
     return given
 
 
+def _quotas(aims: Sequence[float], block: int) -> tuple[list[int], list[int]]:
+    """The block size and the number of blocks of each source.
+
+    Sources of a size share blocks by highest quotients; smaller ones have smaller blocks, halved until there are enough.
+    """
+    sizes = [max(1, block >> max(0, math.ceil(math.log2(block * SOURCE_BLOCKS / aim)))) if aim else block for aim in aims]
+    quota = [0] * len(aims)
+    for size in set(sizes):
+        own = [i for i, x in enumerate(sizes) if x == size]
+        for i, q in zip(own, sainte_lague([aims[i] for i in own], round(sum(aims[i] for i in own) / size)), strict=True):
+            quota[i] = q
+    return sizes, quota
+
+
 def _chosen(size: int, quota: int, blocks: int, seed: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Word positions where the blocks of a shard begin, and how often each block is taken."""
     edges = np.arange(blocks + 1) * size // blocks
@@ -106,12 +124,12 @@ def mix(rows: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     rows = (rows.join(F.broadcast(shards), F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("_shard", F.pmod(F.col("_order"), "shards")).drop("shards"))
     sizes = rows.groupBy("place", "_shard").agg(F.sum("size").alias("size")).orderBy("place", "_shard").collect()
-    block = max(1, total // BLOCKS)
-    quota, plan = sainte_lague(aims, round(sum(aims) / block)), {}
+    block_sizes, quota = _quotas(aims, max(1, total // BLOCKS))
+    plan = {}
     shard_sizes = by_place(sizes)
     for i in range(len(sources)):
         own = shard_sizes.get(i, [])
-        blocks = [max(1, round(s["size"] / block)) for s in own]
+        blocks = [max(1, round(s["size"] / block_sizes[i])) for s in own]
         for s, n, q in zip(own, blocks, sainte_lague([s["size"] for s in own], quota[i]), strict=True):
             plan[i, s["_shard"]] = (s["size"], min(q, int(most * n)), n)
     shared = spark.sparkContext.broadcast(plan)
@@ -134,7 +152,7 @@ def mix(rows: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(taken, pa.int64()), pa.array(out, spans)],
                                              [*kept.schema.names, "taken", "spans"])
 
-    return placed.mapInArrow(take, schema)
+    return placed.mapInArrow(released(take), schema)
 
 
 def by_place(sizes: list) -> dict[int, list]:
@@ -171,4 +189,4 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
             columns[at] = pc.replace_with_mask(texts, pa.array(partly), pa.array(parts, texts.type))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return ranges.mapInArrow(cut, docs.schema)
+    return ranges.mapInArrow(released(cut), docs.schema)

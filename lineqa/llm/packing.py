@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from lineqa.llm.process import released
 from lineqa.llm.tables import stored
 from lineqa.llm.tokens import utf8, word_ids
 
@@ -169,7 +170,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, "doc_id long, piece int, start long, length long, ids binary")
+        released(encode), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -204,7 +205,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                                              [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     fields = ", ".join(f"`{c}` {kind}" for c, kind in pieces.dtypes)
-    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    return ranked.mapInArrow(released(place), f"{fields}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -35,9 +35,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 
     Vectors hold whole numbers (array<long>). A query isn't its own candidate,
     only vectors of equal length are compared, and equal scores go to the
-    smaller id. Returns query_id, rank (from 1), vec_id, score. Queries without
+    smaller id. Candidates that repeat an id count each for themselves; of
+    queries that repeat one, the smallest vector is searched. Returns query_id, rank (from 1), vec_id, score. Queries without
     any candidate have no rows.
     """
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     queries, candidates = stored(queries, "queries"), stored(candidates, "candidates")
     of_queries = stored(_blocks(queries, QUERY_ROWS, queries.count()), "query-blocks")
     of_candidates = stored(_blocks(candidates, CANDIDATE_ROWS, candidates.count()), "candidate-blocks")
@@ -75,7 +77,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 def _best(q_ids: np.ndarray, scores: np.ndarray, c_ids: np.ndarray, k: int, tile: int) -> pa.RecordBatch:
     """The k best of each row of scores; ``c_ids`` ascend."""
     rows, cols = [], []
-    keep = min(k + 1, len(c_ids))
+    own = np.searchsorted(c_ids, q_ids), np.searchsorted(c_ids, q_ids, side="right")
+    for i in np.flatnonzero(own[0] < own[1]):
+        scores[i, own[0][i]:own[1][i]] = -np.inf if scores.dtype.kind == "f" else np.iinfo(scores.dtype).min
+    keep = min(k, len(c_ids))
     least = np.partition(scores, len(c_ids) - keep, axis=1)[:, len(c_ids) - keep]
     for i, q in enumerate(q_ids):
         near = np.flatnonzero(scores[i] >= least[i])

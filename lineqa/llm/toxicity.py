@@ -66,19 +66,20 @@ def segments(scores: np.ndarray, cost: float = COST) -> list[tuple[int, int, flo
     Each is a run that no extension or part beats; they don't overlap.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores - cost)])
-    found: list[tuple[int, int, float, float]] = []
+    # Each with the place of the nearest earlier one that starts lower, so that no search passes a segment twice.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > cost).tolist():
         start, low, high = i, sums[i], sums[i + 1]
         while True:
             at = len(found) - 1
             while at >= 0 and found[at][2] >= low:
-                at -= 1
+                at = found[at][4]
             if at < 0 or found[at][3] >= high:
-                found.append((start, i + 1, low, high))
+                found.append((start, i + 1, low, high, at))
                 break
             start, low = found[at][0], found[at][2]
             del found[at:]
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+    return [(a, b, float(high - low)) for a, b, low, high, _ in found]
 
 
 def _by_text(words: WordBatch) -> Iterator[np.ndarray]:
@@ -164,10 +165,10 @@ def _calibrated(model: ToxicityModel, best: np.ndarray, n_words: np.ndarray, tox
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add score (0 to 1), best, n_words and passages (from, to, total: word numbers) to docs with a ``text``, which is dropped.
 
-    A null text counts as empty; it has no passage and a low score.
+    Columns of these names in ``docs`` are replaced. A null text counts as empty; it has no passage and a low score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "score", "best", "n_words", "passages")]
     kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64()), ("total", pa.float64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

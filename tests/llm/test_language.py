@@ -47,3 +47,7 @@ def test_rare_languages_and_copies_in_a_sample(spark):
     taken = Counter(x.lang for x in language._sample(labelled, 100).collect())
     assert taken["bb"] == 5 and taken["cc"] == 1 and 60 < taken["aa"] < 130
     assert language.shares({"a": 10, "b": 1000, "c": 500}, 110) == {"a": 1.0, "b": 0.05, "c": 0.1}
+
+
+def test_one_change_may_pay_where_no_stretch_is_worth_a_whole_one():
+    assert language.best_path(np.array([[0, 11, -20], [0, -20, 11]])).tolist() == [1, 2]

@@ -37,3 +37,12 @@ def test_mix_comes_near_its_targets(spark):
     assert abs(sum(t for _, t in sums) - 1.5 * sum(s for s, _ in sums)) < 1
     assert sorted(map(str, found)) == sorted(map(str, mixing.mixed_documents(docs.repartition(5)).collect()))
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_small_sources_reach_their_targets_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 100)
+    rows = [(i, "w " * 90, "large") for i in range(900)] + [(-1 - i, "w " * n, s) for s, n in (("m", 70), ("n", 32)) for i in range(5)]
+    found = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for size, target in {(x.source_size, x.target) for x in found}:
+        taken = sum(x.taken for x in found if (x.source_size, x.target) == (size, target))
+        assert abs(taken - target) <= max(3, 0.01 * target)

@@ -25,3 +25,10 @@ def test_equals_brute_force(spark, monkeypatch):
 def test_no_vectors(spark):
     none = topk.whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert topk.top_inner_products(none, none, 3).count() == 0
+
+
+def test_repeated_ids(spark):
+    rows = [(20, [50]), *[(20, [100 + i]) for i in range(5)], *[(i, [i]) for i in range(1, 12)], (5, [5])]
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = [tuple(x) for x in topk.top_inner_products(vectors.where("id = 20"), vectors, 9).orderBy("rank").collect()]
+    assert found == [(20, k + 1, i, 50 * i) for k, i in enumerate([11, 10, 9, 8, 7, 6, 5, 5, 4])]

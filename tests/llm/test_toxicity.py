@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -48,3 +49,18 @@ def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert 0 <= toxicity.score(docs, model).first().score <= 1
+
+
+def test_segments_of_long_toxic_texts_take_linear_time():
+    def seconds(n: int) -> float:
+        start = time.perf_counter()
+        toxicity.segments(np.tile([3.0, 0.0], n) - np.arange(2 * n) % 2 * 5, 1)
+        return time.perf_counter() - start
+
+    assert seconds(100_000) < 5
+
+
+def test_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", 7)], "doc_id long, text string, score int")
+    model = toxicity.fit(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
+    assert 0 <= toxicity.score(docs, model).select("score").first()[0] <= 1
