@@ -186,8 +186,9 @@ def mixed_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
     queues = tokens.sparkSession.createDataFrame([(x.source, i) for i, x in enumerate(totals)], "source string, queue int")
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead")).alias("p")
-    starts = starts.join(queues.alias("q"), F.col("p.source").eqNullSafe(F.col("q.source"))).select(
-        F.col("p.source").alias("of"), F.col("part").alias("of_part"), "ahead", "queue")
+    # Stored, so that Spark knows the size and leaves the ids in place where it is small.
+    starts = stored(starts.join(F.broadcast(queues.alias("q")), F.col("p.source").eqNullSafe(F.col("q.source"))).select(
+        F.col("p.source").alias("of"), F.col("part").alias("of_part"), "ahead", "queue"), "queue-starts")
     shares = [x.n if weights is None else weights[x.source] for x in totals]
     shared = tokens.sparkSession.sparkContext.broadcast(([x.n for x in totals], shares, capacity))
 
