@@ -52,6 +52,27 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: tuple[st
     return read_stored(spark, path, df.schema).select(*df.columns)
 
 
+def store_latest(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Store rows by key and return the newest row of every key.
+
+    Rows that differ from what is stored are added as a new version, so a rerun
+    over changed input shows the new values, and one over equal input adds
+    nothing. NULL keys equal each other. ``df`` must not repeat a key.
+    """
+    spark, schema = df.sparkSession, StructType([*df.schema.fields]).add("stored_in", "string")
+    others = [c for c in df.columns if c not in keys]
+
+    def newest() -> DataFrame:
+        rows = read_stored(spark, path, schema).groupBy(*keys).agg(F.max_by(F.struct(*others), "stored_in").alias("_row"))
+        return rows.select(*keys, "_row.*").select(*df.columns)
+
+    run = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    old = newest().select(*[F.col(c).alias(f"_old_{c}") for c in df.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in df.columns]
+    df.join(old, same, "left_anti").withColumn("stored_in", F.lit(run)).write.mode("append").parquet(path)
+    return newest()
+
+
 def write_groups(df: DataFrame, path: str, by: str) -> DataFrame:
     """Store every group of ``df`` as its newest version, partitioned by ``by``, and return the stored table.
 

@@ -12,7 +12,7 @@ from lineqa.functions.expr import finite_or_null, is_finite, upper_trim_or
 from lineqa.operators import metrics as mt
 from lineqa.operators import readings as rd
 from lineqa.operators.sequence import totals_before
-from lineqa.operators.store import save_once
+from lineqa.operators.store import output_dir, save_once, store_latest
 from lineqa.plans.sqlparts import finite
 from lineqa.sources.tables import read_table
 
@@ -94,12 +94,14 @@ FROM b JOIN m USING (sensor_id) GROUP BY sensor_id
 """
 
 
-def model_registry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry rows with the latest model per company and process type marked active."""
+def model_registry_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Registry rows with the latest model per company and process type marked
+    active. The marks are kept in ``model_states``, one per model."""
     w = Window.partitionBy("company_id", "process_type").orderBy(F.col("created_at").desc(), F.col("model_id").desc())
     runs = read_table(spark, data_dir, "model_runs")
-    return runs.select("model_id", "company_id", "process_type", "version", "created_at",
-                       (F.row_number().over(w) == 1).alias("is_active"))
+    states = runs.select("model_id", "company_id", "process_type", "version", "created_at",
+                         (F.row_number().over(w) == 1).alias("is_active"))
+    return store_latest(states, f"{output_dir(spark, out_dir)}/model_states", ["model_id"])
 
 
 MODEL_REGISTRY_LATEST_SQL = """

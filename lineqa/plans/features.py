@@ -101,17 +101,18 @@ def formula_features(spark: SparkSession, data_dir: str, formulas=DEFAULT_FORMUL
 
 
 def line_frame_preparation(spark: SparkSession, data_dir: str, threshold: float = 0.95, target: str = "response",
-                           save_to: str | None = None) -> DataFrame:
+                           out_dir: str | None = None) -> DataFrame:
     """Line frame ready for training: ids and text dropped, near-duplicate
-    columns pruned, the rest z-scored; long format."""
+    columns pruned, the rest z-scored; long format. The kept columns with their
+    means and deviations are added to ``line_scalers`` with the time of the fit."""
     df = read_table(spark, data_dir, "line_measurements")
     predictors = [c for c, t in df.dtypes if t == "double" and c != target]
     dropped = ft.collinear_drops(df, [(c, F.col(c)) for c in predictors], threshold)
     kept = [c for c in predictors if c not in dropped]
     stats = q.fit_standardizer(df, kept)
     z = q.apply_standardizer(df, stats, keep=("measurement_id",))
-    if save_to:
-        q.stats_frame(spark, stats).write.mode("overwrite").parquet(save_to)
+    fitted = q.stats_frame(spark, stats).withColumn("fitted_at", F.current_timestamp())
+    fitted.coalesce(1).write.mode("append").parquet(f"{output_dir(spark, out_dir)}/line_scalers")
     entries = F.array(*[F.struct(F.lit(c).alias("feature_name"), F.col(c).alias("value")) for c in kept])
     return z.select("measurement_id", F.inline(entries))
 

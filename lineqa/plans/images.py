@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from lineqa.functions.expr import hash_key, lower_trim
 from lineqa.operators import images as im
 from lineqa.operators.sequence import number_rows
-from lineqa.operators.store import append_new, output_dir, save_once
+from lineqa.operators.store import append_new, output_dir, save_once, store_latest
 from lineqa.plans.sqlparts import hash_key as sql_hash
 from lineqa.sources import files as fs
 from lineqa.sources.tables import read_table
@@ -263,7 +263,7 @@ FROM g JOIN uploads u ON u.upload_id = g.upload_id LEFT JOIN ({_LATEST_LABEL_SQL
 
 def image_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decodable images of image uploads with size, format, label and defect
-    flag, appended to ``image_catalog``; the others go to ``image_errors``."""
+    flag, kept in ``image_catalog`` with the latest flag; the others go to ``image_errors``."""
     files = fs.upload_image_parts(_files(spark, data_dir)).where(
         F.col("upload_id").isNotNull() & ~F.col("path").endswith("/") & fs.has_image_suffix(F.col("path")))
     uploads = read_table(spark, data_dir, "uploads").where(lower_trim("file_type") == "image").select(
@@ -277,7 +277,7 @@ def image_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = df.select(F.col("path").alias("image_path"), "upload_id", F.col("_info.width").alias("width"),
                      F.col("_info.height").alias("height"), F.col("_info.format").alias("format"),
                      F.when(F.coalesce("_binary", F.lit(False)), label == "defect").alias("is_defect"))
-    return append_new(rows, f"{out}/image_catalog", ["image_path"])
+    return store_latest(rows, f"{out}/image_catalog", ["image_path"])
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

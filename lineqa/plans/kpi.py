@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lineqa.operators import kpi, readings as rd
-from lineqa.operators.store import append_new, output_dir, write_groups
+from lineqa.operators.store import append_new, output_dir, store_latest, write_groups
 from lineqa.plans.sqlparts import READING_TS, finite, minutes
 from lineqa.sources.tables import read_table
 
@@ -13,9 +13,9 @@ from lineqa.sources.tables import read_table
 def kpi_dashboard(spark: SparkSession, data_dir: str, as_of=kpi.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Dashboard row per machine: mean torque, alarms, first-pass rate, output,
     automation, MTTR, MTBF and quality cost. The rows join the metrics history
-    in ``dashboard_metrics``; a second run for the same time adds none."""
+    in ``dashboard_metrics``; a second run for the same time replaces those that changed."""
     rows = kpi.dashboard(read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "repair_log"), as_of)
-    history = append_new(rows, f"{output_dir(spark, out_dir)}/dashboard_metrics", ["metric_time", "sensor_id"])
+    history = store_latest(rows, f"{output_dir(spark, out_dir)}/dashboard_metrics", ["metric_time", "sensor_id"])
     return history.where(F.col("metric_time") == F.lit(as_of).cast("timestamp_ntz"))
 
 

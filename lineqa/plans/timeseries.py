@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lineqa.functions.expr import parse_reading_time
 from lineqa.operators import forecast as fc
 from lineqa.operators import readings as rd
-from lineqa.operators.store import append_new, output_dir
+from lineqa.operators.store import output_dir, store_latest
 from lineqa.sources.tables import read_table
 
 
@@ -38,7 +38,8 @@ def retrain_interval(spark: SparkSession, data_dir: str, steps: int = 10, min_po
                      run_date: _dt.date | None = None, out_dir: str | None = None) -> DataFrame:
     """ARIMA(2,1,2) forecast of 10 steps; the first 1-based step above the
     series' own 90th percentile is the retraining interval (10 if none, or
-    under 20 points). Intervals are appended to ``batch_cycle_log``, one per machine and day."""
+    under 20 points). Intervals are appended to ``batch_cycle_log``; the last
+    run of a day counts for each machine."""
     series = failure_series(spark, data_dir)
     q90 = series.groupBy("sensor_id").agg(F.percentile("y", 0.9).alias("q90"))
     out = fc.fit_forecast(series, "sensor_id", "ts", "reading_id", "y", 2, 2, steps, min_points=min_points).join(q90, "sensor_id")
@@ -47,5 +48,5 @@ def retrain_interval(spark: SparkSession, data_dir: str, steps: int = 10, min_po
     day = (run_date or _dt.date.today()).strftime("%Y%m%d")
     rows = out.select("sensor_id", "n_points", "q90", interval.cast("int").alias("interval_minutes"),
                       F.lit(day).alias("log_date"))
-    log = append_new(rows, f"{output_dir(spark, out_dir)}/batch_cycle_log", ["sensor_id", "log_date"])
+    log = store_latest(rows, f"{output_dir(spark, out_dir)}/batch_cycle_log", ["sensor_id", "log_date"])
     return log.where(F.col("log_date") == day)

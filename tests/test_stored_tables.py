@@ -2,8 +2,8 @@
 
 import pytest
 
-from lineqa.operators.store import append_new, read_stored, write_groups
-from lineqa.plans import features, images, kpi, quality, readings
+from lineqa.operators.store import append_new, read_stored, store_latest, write_groups
+from lineqa.plans import evaluation, features, images, kpi, modelling, quality, readings, timeseries
 
 
 def rows(df):
@@ -49,7 +49,8 @@ JOBS = [
     (quality.standardize, ["standardizers"]), (features.formula_features, ["formula_lineage", "skipped_formulas"]),
     (features.upload_feature_selection, ["feature_selection", "feature_lineage"]),
     (images.prediction_log, ["prediction_log"]), (images.route_images, ["routed"]),
-    (images.image_upload_ingest, ["image_catalog"]),
+    (images.image_upload_ingest, ["image_catalog"]), (timeseries.retrain_interval, ["batch_cycle_log"]),
+    (evaluation.model_registry_latest, ["model_states"]), (features.line_frame_preparation, ["line_scalers"]),
 ]
 
 
@@ -60,3 +61,34 @@ def test_second_run_adds_no_rows(spark, sf0001, scratch, job, tables):
     for table in tables:
         assert spark.read.parquet(f"{scratch}/{table}").count() > 0
     assert rows(job(spark, sf0001, out_dir=scratch)) == first
+
+
+def test_store_latest_shows_changed_rows_and_adds_no_copies(spark, scratch):
+    schema, path = "k int, v double", f"{scratch}/latest"
+    store_latest(spark.createDataFrame([(1, 1.0), (None, 2.0), (3, None)], schema), path, ["k"])
+    changed = spark.createDataFrame([(1, 5.0), (None, 2.0), (3, None)], schema)
+    for _ in range(2):
+        assert {tuple(r) for r in store_latest(changed, path, ["k"]).collect()} == {(1, 5.0), (None, 2.0), (3, None)}
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_dashboard_follows_new_readings(spark, sf0001, scratch):
+    """The first run sees only some of the readings, as before later ones came in."""
+    for name in ("sensor_readings", "repair_log"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.where("udi % 3 = 0") if name == "sensor_readings" else table).write.parquet(f"{scratch}/early/{name}.parquet")
+    kpi.kpi_dashboard(spark, f"{scratch}/early", out_dir=f"{scratch}/out")
+    assert rows(kpi.kpi_dashboard(spark, sf0001, out_dir=f"{scratch}/out")) == rows(kpi.kpi_dashboard(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [modelling.image_classifier_train, modelling.response_model_search, modelling.image_retrain])
+def test_trained_models_are_registered_and_saved(spark, sf0001, scratch, job):
+    found = job(spark, sf0001, out_dir=scratch).collect()
+    registered = spark.read.parquet(f"{scratch}/model_runs").collect()
+    assert all(r.is_active for r in registered)
+    if job is modelling.image_retrain:
+        assert {r.trained_on_upload_id for r in registered} == {r.upload_id for r in found if r.trained}
+        assert len({r.model_id for r in registered}) == len(registered)
+    else:
+        (model,) = registered
+        assert spark.read.text(f"{scratch}/models/{model.model_name}_{model.version}/metadata").count()
