@@ -121,7 +121,8 @@ def process_window_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     seen = read_stored(spark, f"{out}/seen", "row_key string, received_at timestamp_ntz, batch_id bigint")
     seen = seen.where(previous).drop("batch_id")
     state = read_stored(spark, f"{out}/state", f"{WINDOWS}, batch_id bigint").where(previous).drop("batch_id")
-    keyed = _keyed(batch)
+    # Kept, as the windows are worked out again after the state that they read from has grown.
+    keyed = _keyed(batch).select("row_key", "sensor_id", "reading_time", "received_at", "torque_nm", "machine_failure").persist()
     rows = _window_rows(keyed.join(seen.select("row_key"), "row_key", "left_anti"))
     partial = rows.groupBy("sensor_id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_readings"), F.count_if(F.col("machine_failure") == 1).alias("n_failures"),
@@ -138,6 +139,7 @@ def process_window_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         _write_batch(spark.range(1).select(high.alias("high")), f"{out}/progress", batch_id)
     finally:
         merged.unpersist()
+        keyed.unpersist()
 
 
 def batch_windows(readings: DataFrame) -> DataFrame:
