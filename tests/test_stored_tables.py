@@ -35,6 +35,12 @@ def test_uncommitted_rows_are_not_seen(spark, scratch):
     assert {tuple(r) for r in out.collect()} == {("a", 1), ("b", 2)}
 
 
+def test_files_follow_the_rows_and_not_the_groups(spark, scratch):
+    many = spark.range(300).selectExpr("cast(id as string) upload_id", "cast(id as int) x")
+    out = write_groups(many, f"{scratch}/g", "upload_id")
+    assert out.count() == 300 and len(out.inputFiles()) < 30
+
+
 def test_other_read_errors_are_raised(spark, scratch):
     with open(f"{scratch}/broken.parquet", "w") as f:
         f.write("not a table")
