@@ -51,15 +51,17 @@ def process_ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         rows = fresh.select("reading_id", "upload_id", "sensor_id", "udi",
                             parse_reading_time("reading_time").alias("reading_ts"), "received_at", "torque_nm",
                             "machine_failure")
-        _write_batch(rows.hint("rebalance", "upload_id"), f"{out}/readings", batch_id, "upload_id")
-        _write_batch(fresh.select("row_key", day.alias("received_on")), f"{out}/row_keys", batch_id, "received_on")
+        # Rows of an upload lie together, without a folder each: uploads grow with the readings.
+        _write_batch(rows.hint("rebalance", "upload_id").sortWithinPartitions("upload_id"), f"{out}/readings", batch_id)
+        keys = fresh.select("row_key", day.alias("received_on"))
+        _write_batch(keys.hint("rebalance", "received_on"), f"{out}/row_keys", batch_id, "received_on")
     finally:
         fresh.unpersist()
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = False,
                  interval: str = "10 seconds", files_per_batch: int = 1000) -> StreamingQuery:
-    """Ingest readings, dropping re-sent copies, into ``readings``, partitioned by batch and upload."""
+    """Ingest readings, dropping re-sent copies, into ``readings``, partitioned by batch."""
     writer = reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(
         lambda df, bid: process_ingest_batch(df, bid, out_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

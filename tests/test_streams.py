@@ -47,3 +47,11 @@ def test_restart_reads_nothing_twice(spark, sf0001, scratch):
         rs.start_ingest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", available_now=True,
                         files_per_batch=2).awaitTermination()
     assert rs.ingested(spark, f"{scratch}/out").count() == source.distinct().count()
+
+
+def test_ingest_writes_no_folder_per_upload(spark, scratch):
+    from pyspark.sql import functions as F
+    many = reading(spark, *[(i, i, 1.0) for i in range(200)]).withColumn("upload_id", F.col("udi").cast("string"))
+    rs.process_ingest_batch(many, 0, scratch)
+    stored = rs.ingested(spark, scratch)
+    assert stored.select("upload_id").distinct().count() == 200 and len(stored.inputFiles()) < 30
