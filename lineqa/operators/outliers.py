@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from lineqa.functions.expr import hash_key, is_finite
+from lineqa.operators.store import save_once
 
 
 def c_factor(n: int) -> float:
@@ -128,7 +129,8 @@ def isolation_outliers(frame: DataFrame, columns: list[str], key: str = "reading
         return None
     take = min(sample, n)
     forest = fit_forest(usable, columns, key, trees, take, seed)
-    scored = isolation_scores(usable, columns, forest, take)
+    # Stored, as both the cut and the flags need the scores.
+    scored = save_once(isolation_scores(usable, columns, forest, take).select(key, "_score"), "isolation-scores")
     cut = scored.agg(F.percentile_approx("_score", 1.0 - share, 100_000)).first()[0]
     flags = scored.select(key, (F.col("_score") > cut).cast("int").alias("_flag"))
     return (tagged.join(flags, key, "left")
