@@ -21,3 +21,12 @@ def test_total_follows_the_scored_probability(spark, sf0001):
     offsets = {round(scores[r["path"]] - r["total"], 9) for r in rows}
     assert len(rows) == len(scores) and len(offsets) == 1
     assert all(sum(r["attribution"]) == pytest.approx(r["total"], abs=1e-9) for r in rows)
+
+
+def test_scale_is_worked_out_once_per_image(spark, scratch):
+    """Summing an image's cells again for each of them would make the work grow with their square."""
+    spark.createDataFrame([("spot", [0.02, 0.0, 0.0, 0.0])], "path string, cells array<double>").write.parquet(f"{scratch}/cells")
+    cells = spark.read.parquet(f"{scratch}/cells")
+    plan = score_attributions(cells, cells, 2)._jdf.queryExecution().optimizedPlan().toString()
+    per_cell = plan[plan.index("zip_with("):].split(" AS attribution")[0]
+    assert "aggregate(" not in per_cell
