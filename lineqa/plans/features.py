@@ -11,7 +11,7 @@ from lineqa.functions.expr import finite_or_null, is_finite
 from lineqa.operators import features as ft
 from lineqa.operators import quality as q
 from lineqa.operators import readings as rd
-from lineqa.operators.store import append_new, output_dir, write_groups
+from lineqa.operators.store import append_new, output_dir, save_once, write_groups
 from lineqa.plans.sqlparts import finite
 from lineqa.sources.tables import read_table
 
@@ -73,10 +73,12 @@ def upload_feature_selection(spark: SparkSession, data_dir: str, k: int = 20, th
     """Per upload: score, rank the top k and prune collinear pair features. The
     newest selection of each upload is kept in ``feature_selection``; name and
     formula of every feature ever kept go to ``feature_lineage``."""
-    df = _labelled(spark, data_dir)
+    # Stored with an upload's readings together, so that a task sums up whole uploads and not a few rows of each.
+    df = _labelled(spark, data_dir).select("upload_id", "machine_failure", *CORE_SENSORS)
+    df = save_once(df.hint("rebalance", "upload_id"), "labelled-readings")
     cands = ft.pair_candidates(CORE_SENSORS)
     scores = ft.score_candidates(df, cands, ["machine_failure"], by=["upload_id"])
-    ranked = ft.rank_scores(scores, threshold, k, by=["upload_id"])
+    ranked = save_once(ft.rank_scores(scores, threshold, k, by=["upload_id"]), "ranked-features")
     marked = ft.grouped_collinear(df, ranked, cands, ["upload_id"], collinear)
     formulas = df.sparkSession.createDataFrame([(c.name, c.formula) for c in cands], "feature_name string, formula string")
     kept = (marked.where("kept").join(F.broadcast(formulas), "feature_name")
